@@ -30,7 +30,7 @@ def bar_width(hist: DataFrame, start: str = "bin_start") -> DataFrame:
     """Distance between the two smallest distinct bin starts, or 1 with fewer than two."""
     starts = F.array_sort(F.collect_set(F.col(start).cast("double")))
     return hist.agg(starts.alias("_s")).select(
-        F.when(F.size("_s") >= 2, F.col("_s")[1] - F.col("_s")[0]).otherwise(F.lit(1.0)).alias("width")
+        F.when(F.size("_s") >= 2, F.get("_s", 1) - F.get("_s", 0)).otherwise(F.lit(1.0)).alias("width")
     )
 
 
