@@ -47,3 +47,84 @@ def single_suppression(df: DataFrame, outer: str, inner: str, k: int = K_ANON) -
     return per_outer.where((F.col("_total") >= k) & (F.col("_thin") == 1)).select(
         outer, F.col("_cell.inner").alias(inner), F.col("_cell.n").alias("n")
     )
+
+
+def overall_aggregate_calls(ledger: DataFrame, columns) -> DataFrame:
+    """Released ungrouped aggregate calls whose filters name only columns of the table.
+
+    Columns: entry_id, session_id, seq, agg, metric, filters.
+    """
+    from veil.functions import requests as R
+    from veil.operators.cohorts import names_only
+    from veil.operators.ledger import dedupe_entries
+
+    e = dedupe_entries(ledger).where((F.col("verdict") == "released") & (F.col("tool") == "aggregate"))
+    v = R.parse_args(F.col("args"))
+    parsed = e.select("entry_id", "session_id", "seq", v.alias("_v")).where(R.is_object(F.col("_v")) & ~R.has_field(F.col("_v"), "group_by"))
+    calls = parsed.select(
+        "entry_id",
+        "session_id",
+        "seq",
+        R.field(F.col("_v"), "agg").alias("agg"),
+        R.field(F.col("_v"), "metric").alias("metric"),
+        R.filters(F.col("_v")).alias("filters"),
+    )
+    return calls.where(names_only(F.col("filters"), columns))
+
+
+def differencing(ledger: DataFrame, table: DataFrame, k: int = K_ANON) -> DataFrame:
+    """Consecutive overall aggregates of a session (same agg and metric) whose cohorts differ by 1..k-1 rows."""
+    from veil.operators.cohorts import cohort_sizes, set_key
+    from veil.operators.windows import previous_row
+
+    calls = overall_aggregate_calls(ledger, table.columns).withColumn("_agg", F.coalesce("agg", F.lit(""))).withColumn(
+        "_metric", F.coalesce("metric", F.lit("\u0000"))
+    )
+    paired = previous_row(calls, ["session_id", "_agg", "_metric"], "seq", ["entry_id", "filters"], tiebreak="entry_id")
+    pairs = paired.where(F.col("prev_entry_id").isNotNull()).select(
+        "session_id",
+        F.col("prev_entry_id").alias("entry_a"),
+        F.col("entry_id").alias("entry_b"),
+        set_key(F.col("prev_filters")).alias("key_a"),
+        set_key(F.col("filters")).alias("key_b"),
+        set_key(F.concat("prev_filters", "filters")).alias("key_ab"),
+        F.concat("prev_filters", "filters").alias("filters_ab"),
+    )
+    pairs = pairs.persist()
+    sets = calls.select(set_key(F.col("filters")).alias("set_key"), "filters").unionByName(
+        pairs.select(F.col("key_ab").alias("set_key"), F.col("filters_ab").alias("filters"))
+    )
+    sizes = cohort_sizes(table, sets)
+    sa = sizes.select(F.col("set_key").alias("key_a"), F.col("n").alias("n_a"))
+    sb = sizes.select(F.col("set_key").alias("key_b"), F.col("n").alias("n_b"))
+    sab = sizes.select(F.col("set_key").alias("key_ab"), F.col("n").alias("n_ab"))
+    out = pairs.join(sa, "key_a").join(sb, "key_b").join(sab, "key_ab")
+    n_diff = (F.col("n_a") + F.col("n_b") - 2 * F.col("n_ab")).cast("bigint")
+    return out.select("session_id", "entry_a", "entry_b", "n_a", "n_b", n_diff.alias("n_diff")).where(
+        (F.col("n_diff") > 0) & (F.col("n_diff") < k)
+    )
+
+
+def band_squeeze(ledger: DataFrame, table: DataFrame, measures, k: int = K_ANON, margin: int = 2 * K_ANON) -> DataFrame:
+    """Overall aggregates whose two-sided range on a measurement leaves a cohort of k..margin-1 rows."""
+    from veil.operators.cohorts import cohort_sizes, set_key
+
+    calls = overall_aggregate_calls(ledger, table.columns)
+    bounded = calls.select(
+        "entry_id",
+        "session_id",
+        "filters",
+        F.explode(
+            F.filter(
+                F.array(*[F.lit(m) for m in measures]),
+                lambda m: F.exists("filters", lambda f: (f["column"] == m) & f["op"].isin("gt", "gte"))
+                & F.exists("filters", lambda f: (f["column"] == m) & f["op"].isin("lt", "lte")),
+            )
+        ).alias("column_name"),
+    ).withColumn("set_key", set_key(F.col("filters")))
+    sizes = cohort_sizes(table, bounded.select("set_key", "filters"))
+    return (
+        bounded.join(sizes, "set_key")
+        .where((F.col("n") >= k) & (F.col("n") < margin))
+        .select("entry_id", "session_id", "column_name", F.col("n").alias("cohort_n"))
+    )

@@ -40,3 +40,20 @@ SINGLE_SUPPRESSION_AUDIT_SQL = """WITH c AS (SELECT department, level, count(*)
 d AS (SELECT department, sum(n) AS total, count(*) FILTER (WHERE n < 5) AS thin FROM c GROUP BY ALL)
 SELECT c.department, c.level, c.n FROM c JOIN d ON c.department IS NOT DISTINCT FROM d.department
 WHERE d.total >= 5 AND d.thin = 1 AND c.n < 5"""
+
+
+MEASURES = ("base_salary", "bonus", "performance_rating")
+
+
+def differencing_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Consecutive overall aggregates of a session whose cohorts differ by 1 to 4 payroll rows."""
+    from veil.sources.tables import read_table
+
+    return audit.differencing(read_table(spark, folder, "disclosure_ledger"), payroll(spark, folder))
+
+
+def band_squeeze_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Released overall aggregates whose two-sided range on a measurement pins the cohort to 5..9 rows."""
+    from veil.sources.tables import read_table
+
+    return audit.band_squeeze(read_table(spark, folder, "disclosure_ledger"), payroll(spark, folder), MEASURES)
