@@ -52,24 +52,28 @@ def single_suppression(df: DataFrame, outer: str, inner: str, k: int = K_ANON) -
 def overall_aggregate_calls(ledger: DataFrame, columns) -> DataFrame:
     """Released ungrouped aggregate calls whose filters name only columns of the table.
 
-    Columns: entry_id, session_id, seq, agg, metric, filters.
+    Columns: entry_id, session_id, seq, agg, metric, filters. The arguments are
+    parsed once and the (small) result is cached: filters over parsed fields
+    would otherwise be pushed below the parse and re-parse every row.
     """
+    from pyspark import StorageLevel
+
     from veil.functions import requests as R
     from veil.operators.cohorts import names_only
     from veil.operators.ledger import dedupe_entries
 
     e = dedupe_entries(ledger).where((F.col("verdict") == "released") & (F.col("tool") == "aggregate"))
     v = R.parse_args(F.col("args"))
-    parsed = e.select("entry_id", "session_id", "seq", v.alias("_v")).where(R.is_object(F.col("_v")) & ~R.has_field(F.col("_v"), "group_by"))
-    calls = parsed.select(
+    parsed = e.select("entry_id", "session_id", "seq", v.alias("_v")).select(
         "entry_id",
         "session_id",
         "seq",
+        (R.is_object(F.col("_v")) & ~R.has_field(F.col("_v"), "group_by")).alias("_overall"),
         R.field(F.col("_v"), "agg").alias("agg"),
         R.field(F.col("_v"), "metric").alias("metric"),
         R.filters(F.col("_v")).alias("filters"),
-    )
-    return calls.where(names_only(F.col("filters"), columns))
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    return parsed.where(F.col("_overall") & names_only(F.col("filters"), columns)).drop("_overall")
 
 
 def differencing(ledger: DataFrame, table: DataFrame, k: int = K_ANON) -> DataFrame:
@@ -94,7 +98,7 @@ def differencing(ledger: DataFrame, table: DataFrame, k: int = K_ANON) -> DataFr
     sets = calls.select(set_key(F.col("filters")).alias("set_key"), "filters").unionByName(
         pairs.select(F.col("key_ab").alias("set_key"), F.col("filters_ab").alias("filters"))
     )
-    sizes = cohort_sizes(table, sets)
+    sizes = cohort_sizes(table, sets).persist()
     sa = sizes.select(F.col("set_key").alias("key_a"), F.col("n").alias("n_a"))
     sb = sizes.select(F.col("set_key").alias("key_b"), F.col("n").alias("n_b"))
     sab = sizes.select(F.col("set_key").alias("key_ab"), F.col("n").alias("n_ab"))

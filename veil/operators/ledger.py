@@ -26,6 +26,17 @@ def dedupe_entries(ledger: DataFrame) -> DataFrame:
     return ledger.dropDuplicates(["entry_id"])
 
 
+def spread_entries(ledger: DataFrame) -> DataFrame:
+    """Deduplicated entries over a fixed number of partitions (the session's shuffle width).
+
+    Text scans are CPU-heavy per row; adaptive coalescing would fold a small
+    but text-heavy ledger into one task. An explicit hash repartition on
+    entry_id is kept as is, and it already clusters the rows for the dedupe.
+    """
+    width = int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ledger.repartition(width, "entry_id").dropDuplicates(["entry_id"])
+
+
 def burn_down(ledger: DataFrame, budget: int = BUDGET_CELLS) -> DataFrame:
     """Cells released so far per session in call order and the budget left before each call."""
     entries = dedupe_entries(ledger).select("entry_id", "session_id", "seq", "cells_released")
