@@ -12,7 +12,6 @@ from dataclasses import dataclass, field, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from veil.functions.classify import TIERS, grade
 from veil.operators import guard
@@ -128,4 +127,4 @@ def tiers_frame(spark: SparkSession, ds: Dataset) -> DataFrame:
     return spark.createDataFrame(
         [(c.name, c.type_class, c.tier, c.distinct_count, c.overridden) for c in ds.columns],
         "column_name string, type_class string, tier string, distinct_count bigint, overridden boolean",
-    ).withColumn("tier", F.col("tier"))
+    )
