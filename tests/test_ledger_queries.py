@@ -38,3 +38,34 @@ def test_running_total_splits_blocks(spark):
 def test_transcripts_written_per_session(spark, sf001):
     out = LP.export_transcripts(spark, sf001).collect()
     assert len(out) > 0 and all(r.lines >= 1 for r in out)
+
+
+def test_compaction_rerun_adds_no_duplicates(spark, odd):
+    import os
+    import tempfile
+
+    from veil.operators.ledger import write_audit_table
+
+    ledger = spark.read.parquet(os.path.join(odd, "disclosure_ledger.parquet"))
+    path = os.path.join(tempfile.mkdtemp(prefix="veil-audit-"), "table")
+    write_audit_table(ledger, path)
+    write_audit_table(ledger, path)
+    table = spark.read.parquet(path)
+    assert table.count() == table.select("entry_id").distinct().count() == ledger.select("entry_id").distinct().count()
+
+
+def test_transcript_order(spark, sf001):
+    import os
+
+    from veil.operators.ledger import transcript_lines
+
+    ledger = spark.read.parquet(os.path.join(sf001, "disclosure_ledger.parquet"))
+    sessions = spark.read.parquet(os.path.join(sf001, "sessions.parquet"))
+    one = ledger.select("session_id").first()["session_id"]
+    lines = transcript_lines(ledger.where(f"session_id = {one}"), sessions.where(f"session_id = {one}")).orderBy("seq", "entry_id").collect()
+    assert lines[0]["seq"] == -1 and lines[0]["text"].startswith("DISCLOSURE TRANSCRIPT")
+    calls = lines[1:]
+    assert [r["seq"] for r in calls] == sorted(r["seq"] for r in calls)
+    returned = {r["entry_id"]: r["returned"] for r in ledger.where(f"session_id = {one}").collect()}
+    for r in calls:
+        assert returned[r["entry_id"]] in r["text"]
