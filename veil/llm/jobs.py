@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veil.llm.containment import find_contained
+from veil.llm.jaccard import similar_documents
+from veil.llm.mixing import mix
+from veil.llm.pseudonyms import pseudonymise
 from veil.llm.quality import score_quality
 from veil.llm.secrets import scan_secrets
 from veil.llm.toxicity import score_toxicity
@@ -15,6 +19,12 @@ from veil.sources.tables import read_table
 #: Host and path rules of the crawl: host, path, verdict.
 URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 
+#: Weights of the training mixture by level; branches that are not named weigh 1.
+MIXTURE = {"domain": {"longform": 2.0, "shortform": 1.0}, "lang": {"en": 4.0}}
+
+#: Session setting with the key of the pseudonyms; whoever has it can link them to values.
+PSEUDONYM_KEY = "spark.veil.pseudonym.key"
+
 
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all embeddings within their label."""
@@ -59,3 +69,34 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").where(part != 2)
     scores = score_quality(read_table(spark, folder, "documents"), labels)
     return scores.select("doc_id", F.coalesce(part == 2, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def keyed_pseudonyms(docs: DataFrame) -> DataFrame:
+    """Documents with pseudonyms under the session's key."""
+    return pseudonymise(docs, docs.sparkSession.conf.get(PSEUDONYM_KEY, "trial key"))
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal numbers, dates and addresses replaced, and how many there were."""
+    return keyed_pseudonyms(read_table(spark, folder, "documents")).select("doc_id", "text", "n_values")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found inside documents."""
+    return find_contained(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def mixture_of(docs: DataFrame) -> DataFrame:
+    """Documents to train on, balanced by length of text, then language, then source."""
+    domain = F.when(F.length("text") >= 5000, "longform").otherwise("shortform")
+    return mix(docs.withColumn("domain", domain), ["domain", "lang", "source"], MIXTURE)
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The training mixture over all documents."""
+    return mixture_of(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return similar_documents(read_table(spark, folder, "documents"), width=3, percent=90)
