@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veil.llm.backoff import score_backoff
 from veil.llm.containment import find_contained
 from veil.llm.jaccard import similar_documents
 from veil.llm.mixing import mix
@@ -100,3 +101,10 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similar_documents(read_table(spark, folder, "documents"), width=3, percent=90)
+
+
+def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model of nine tenths of them, beside a smoothed word-count baseline."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(10)) == 0
+    return score_backoff(docs.withColumn("held_out", F.coalesce(held_out, F.lit(True))))
