@@ -2,13 +2,13 @@
 
 Shingles are put into one order for all documents, the rarest first. Two documents above
 the threshold share a shingle within a short prefix of each; if both prefixes are longer by
-``m - 1``, they share at least ``m``. Each document takes the ``m`` at which its list scans and
-expected verifications cost least, and a pair is verified when it shares as many as the
-less demanding of the two asks for.
+``m - 1``, they share at least ``m``, so the ``m - 1`` most common ones need not be looked up.
+Each document takes the ``m`` at which its lookups and the expected verifications cost least,
+and a pair is verified when it shares that many.
 
 Copies are folded into one row before the join. Then every document is compared with the
-first one of each of its lists, which joins most groups of near copies at a cost linear in
-their size; only pairs that are still in different groups are joined after that.
+most typical one of each of its lists, which joins most groups of near copies at a cost
+linear in their size; only pairs that are still in different groups are joined after that.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -26,14 +26,15 @@ from veil.llm.components import components
 from veil.llm.shingles import shingle_set
 from veil.session import ensure_checkpoint_dir
 
-MOST_MATCHES = 5
+#: How many shared shingles a document may ask for.
+LEVELS = (1, 3, 6)
 #: Cost of verifying a pair, in steps of a list scan.
 VERIFY_COST = 40
 #: A shingle is looked at as frequent when so many documents of one batch have it.
 FREQUENT_IN_BATCH = 6
 #: Frequent shingles are in at least this share of all documents, which bounds their number
 #: by the mean size of a document divided by the share.
-FREQUENT_SHARE = 0.0005
+FREQUENT_SHARE = 0.0001
 
 
 def frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,17 +53,26 @@ def frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
     return found["shingle"].to_numpy(np.int64), places.astype(np.int64)
 
 
+#: Columns with 256 bits that tell for each of as many hash classes whether a set has an odd number in it.
+PARITY = [f"parity_{i}" for i in range(4)]
+
+
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Each shingle in just one of two sets changes one bit, so differing bits bound how far the sets are apart."""
+    return np.packbits(np.bincount(shingles & 255, minlength=256) % 2 == 1).view(np.int64)
+
+
 def needed(n, percent: int):
     """The least overlap of a set of ``n`` with any set that is similar enough."""
     return (n * percent + 99) // 100
 
 
 def with_prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n`` shingles, a ``digest`` of the set and its ``prefix`` with the rarest shingles first."""
+    """``doc_id``, ``n`` shingles, a ``digest`` and the parity of the set, and its ``prefix`` with the rarest shingles first."""
     frequent, places = frequent_shingles(docs, width)
 
     def prefix(shingles: np.ndarray) -> np.ndarray:
-        size = len(shingles) - needed(len(shingles), percent) + MOST_MATCHES
+        size = len(shingles) - needed(len(shingles), percent) + LEVELS[-1]
         at = np.searchsorted(frequent, shingles)
         often = frequent[np.minimum(at, len(frequent) - 1)] == shingles if len(frequent) else np.zeros(len(shingles), bool)
         rare = shingles[~often]
@@ -78,27 +88,61 @@ def with_prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     "digest": [xxh3_128_digest(s.tobytes()) for s in sets],
                     "prefix": [prefix(s) for s in sets],
                 }
+                | dict(zip(PARITY, np.array([parity(s) for s in sets], np.int64).reshape(-1, 4).T))
             )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(describe, "doc_id long, n long, digest binary, prefix array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+        describe, "doc_id long, n long, digest binary, prefix array<long>, " + ", ".join(f"{c} long" for c in PARITY)
+    )
 
 
-def postings(sets: DataFrame, percent: int) -> DataFrame:
-    """``key``, ``doc``, ``n`` and ``m``: the shared shingles in each document's prefix, which is as long as its ``m`` asks for."""
-    spread = sets.select("doc", "n", F.posexplode("prefix").alias("at", "key"))
+def shared_prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles of each ``doc``'s prefix that other documents have in theirs, and the level ``m`` it asks for.
+
+    ``alone`` counts the prefix shingles that no other prefix has. Where another document is
+    similar enough, these are missing in it; documents with too many have no partner and are left out.
+    """
+    spread = sets.select("doc", "n", F.size("prefix").alias("size"), F.posexplode("prefix").alias("at", "key"))
     shared = spread.join(spread.groupBy("key").agg(F.count("*").alias("held_by")).where("held_by > 1"), "key")
-    lists = shared.groupBy("doc", "n").agg(F.collect_list(F.struct("at", "key", "held_by")).alias("keys"))
-    overlap = F.floor((F.col("n") * percent + 99) / 100)
-    within = lambda m: F.filter("keys", lambda k: k["at"] < F.col("n") - overlap + m)
-    cost = lambda m: F.aggregate(within(m), F.lit(0).cast("long"), lambda total, k: total + k["held_by"]) * (1 + VERIFY_COST / m)
-    choices = [F.when(overlap >= m, F.struct(cost(m).alias("cost"), F.lit(m).alias("m"))) for m in range(1, MOST_MATCHES + 1)]
-    chosen = lists.withColumn("m", F.least(*choices)["m"])
-    return chosen.select("doc", "n", "m", F.explode(within(F.col("m"))).alias("k")).select("k.key", "doc", "n", "m")
+    lists = shared.groupBy("doc", "n", "size").agg(F.array_sort(F.collect_list(F.struct("held_by", "key", "at"))).alias("keys"))
+    cost = lambda m: F.aggregate(looked_up(F.lit(m), percent), F.lit(0).cast("long"), lambda total, k: total + k["held_by"]) * (1 + VERIFY_COST / m)
+    choices = [F.when(overlap(percent) >= m, F.struct(cost(m).alias("cost"), F.lit(m).alias("m"))) for m in LEVELS]
+    first = F.filter("keys", lambda k: k["at"] <= F.col("n") - overlap(percent))
+    alone = F.least("size", F.col("n") - overlap(percent) + 1) - F.size(first)
+    chosen = lists.withColumns({"m": F.least(*choices)["m"], "alone": alone})
+    return chosen.where(F.col("n") - F.col("alone") >= overlap(percent)).drop("size").join(sets.select("doc", *PARITY), "doc")
+
+
+def overlap(percent: int) -> Column:
+    return F.floor((F.col("n") * percent + 99) / 100)
+
+
+def within(m: Column, percent: int) -> Column:
+    """Shared shingles, the rarest first, in the prefix that is long enough for ``m`` matches."""
+    return F.filter("keys", lambda k: k["at"] < F.col("n") - overlap(percent) + m)
+
+
+def looked_up(m: Column, percent: int) -> Column:
+    keys = within(m, percent)
+    return F.slice(keys, F.lit(1), F.greatest(F.size(keys) - m + 1, F.lit(0)))
+
+
+def _possible(percent: int) -> Column:
+    """Whether ``doc`` and ``b`` can be similar enough, by their sizes, what each has alone, and their parities."""
+    both = F.col("n") + F.col("other_n")
+    most = F.least(F.col("n") - F.col("alone"), F.col("other_n") - F.col("other_alone"))
+    apart = reduce(Column.__add__, [F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in PARITY])
+    return (most * 100 >= (both - most) * percent) & (apart * (100 + percent) <= both * (100 - percent))
 
 
-def _enough(pairs: DataFrame) -> DataFrame:
-    """Pairs that share as many prefix shingles as the less demanding document asks for."""
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("m").alias("m")).where("shared >= m").select("a", "b")
+def _enough(pairs: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs of ``a`` and ``b`` that share as many prefix shingles as ``a`` asks for."""
+    keys = lambda m: F.transform(within(m, percent), lambda k: k["key"])
+    own = lists.select(F.col("doc").alias("a"), "m", keys(F.col("m")).alias("keys_a"))
+    other = lists.select(F.col("doc").alias("b"), *[keys(F.lit(m)).alias(f"keys_{m}") for m in LEVELS])
+    at_level = F.coalesce(*[F.when(F.col("m") == m, F.col(f"keys_{m}")) for m in LEVELS])
+    both = pairs.distinct().join(own, "a").join(other, "b")
+    return both.where(F.size(F.array_intersect("keys_a", at_level)) >= F.col("m")).select("a", "b")
 
 
 def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -134,20 +178,24 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     ensure_checkpoint_dir(docs.sparkSession)
     sets = with_prefixes(docs, width, percent).checkpoint()
     usable = sets.where("n > 0 and doc_id is not null")
-    first = usable.groupBy("digest").agg(F.min(F.struct("doc_id", "n", "prefix")).alias("s"))
-    lists = postings(first.select(F.col("s.doc_id").alias("doc"), "s.n", "s.prefix"), percent).checkpoint()
-    alike = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
-
-    heads = lists.groupBy("key").agg(F.min(F.struct(F.col("doc").alias("b"), F.col("n").alias("other_n"), F.col("m").alias("other_m"))).alias("head")).select("key", "head.*")
-    near = lists.join(heads, "key").where((F.col("doc") != F.col("b")) & alike)
-    links = [verified(_enough(near.select(F.col("doc").alias("a"), "b", F.least("m", "other_m").alias("m"))), docs, width, percent).checkpoint()]
-
-    grouped = lists.join(components(links[0]).toDF("doc", "group"), "doc", "left").withColumn("group", F.coalesce("group", "doc"))
-    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
-    left = grouped.join(mixed, "key").checkpoint()
-    right = left.toDF("key", "b", "other_n", "other_m", "other_group")
-    apart = left.join(right, "key").where((F.col("doc") < F.col("b")) & (F.col("group") != F.col("other_group")) & alike)
-    links.append(verified(_enough(apart.select(F.col("doc").alias("a"), "b", F.least("m", "other_m").alias("m"))), docs, width, percent))
+    first = usable.groupBy("digest").agg(F.min(F.struct("doc_id", "n", "prefix", *PARITY)).alias("s"))
+    lists = shared_prefixes(first.select(F.col("s.doc_id").alias("doc"), "s.n", "s.prefix", *[f"s.{c}" for c in PARITY]), percent).checkpoint()
+    about = ["doc", "n", "alone", *PARITY]
+    other = [F.col(c).alias("b" if c == "doc" else f"other_{c}") for c in about]
+    entries = lists.select(*about, "m", F.explode(F.array(*[F.struct(F.lit(m).alias("level"), looked_up(F.lit(m), percent).alias("keys")) for m in LEVELS])).alias("e"))
+    entries = entries.select(*about, "m", "e.level", F.explode("e.keys.key").alias("key"))
+
+    own = entries.where("level = m")
+    typical = F.min(F.struct(F.col("alone").alias("rank"), *other))
+    near = own.join(own.groupBy("key").agg(typical.alias("head")).select("key", "head.*"), "key").where((F.col("doc") != F.col("b")) & _possible(percent))
+    links = [verified(_enough(near.select(F.col("doc").alias("a"), "b"), lists, percent), docs, width, percent).checkpoint()]
+
+    grouped = entries.join(components(links[0]).toDF("doc", "group"), "doc", "left").withColumn("group", F.coalesce("group", "doc"))
+    several = grouped.groupBy("level", "key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("level", "key")
+    left = grouped.join(several, ["level", "key"]).checkpoint()
+    right = left.select("level", "key", *other, F.col("group").alias("other_group"))
+    apart = left.where("level = m").join(right, ["level", "key"]).where((F.col("doc") > F.col("b")) & (F.col("group") != F.col("other_group")) & _possible(percent))
+    links.append(verified(_enough(apart.select(F.col("doc").alias("a"), "b"), lists, percent), docs, width, percent))
 
     groups = components(reduce(DataFrame.union, links)).toDF("doc", "component")
     named = first.select("digest", F.col("s.doc_id").alias("doc")).join(groups, "doc", "left").select("digest", F.coalesce("component", "doc").alias("component"))
