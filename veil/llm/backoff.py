@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +29,20 @@ TRUSTED = 5
 START, END = np.uint64(1), np.uint64(2)
 WORDS, PAIRS, CONTEXTS = "words", "pairs", "contexts"
 
-CODED = "slice long, doc_id array<long>, held_out array<boolean>, size array<int>, word array<long>, token array<int>"
-ASKED = "kind string, part int, slice long, key array<long>, value array<double>"
-ANSWERED = "kind string, part int, slice long, total array<double>, own array<boolean>, tally array<double>"
+#: Long columns travel packed, see :func:`pack`.
+CODED = "slice long, doc_id array<long>, held_out array<boolean>, size array<int>, word binary, token binary"
+ASKED = "kind string, part int, slice long, key binary, value binary"
+ANSWERED = "kind string, part int, slice long, total binary, own binary, tally array<double>"
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compress an array with all first bytes of its values in front, then all second bytes and so on."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes(), 1) if len(values) else b""
+
+
+def unpack(data: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1).T).view(kind).ravel() if data else np.empty(0, kind)
 
 
 def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -41,7 +53,7 @@ def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, token = np.unique(np.concatenate(parts), return_inverse=True)
         name = (TaskContext.get().partitionId() << 32) + made
         sizes = np.array([len(p) for p in parts], np.int32)
-        return pd.DataFrame({"slice": [name], "doc_id": [rows], "held_out": [held], "size": [sizes], "word": [words.view(np.int64)], "token": [token.astype(np.int32)]})
+        return pd.DataFrame({"slice": [name], "doc_id": [rows], "held_out": [held], "size": [sizes], "word": [pack(np.diff(words, prepend=np.uint64(0)))], "token": [pack(token.astype(np.int32))]})
 
     for frame in frames:
         for doc_id, out, text in frame[["doc_id", "held_out", "text"]].itertuples(index=False):
@@ -60,7 +72,7 @@ class Slice:
     """One slice as arrays: tokens (ends included, starts left out), the word before each, and the distinct pairs."""
 
     def __init__(self, row) -> None:
-        self.word, token, size = np.asarray(row.word), np.asarray(row.token), np.asarray(row.size)
+        self.word, token, size = np.cumsum(unpack(row.word, np.uint64), dtype=np.uint64).view(np.int64), unpack(row.token, np.int32), np.asarray(row.size)
         doc = np.repeat(np.arange(len(size)), size)
         first = np.zeros(len(token), bool)
         first[np.cumsum(size) - size] = True
@@ -75,50 +87,58 @@ class Slice:
 
 
 def dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the keys by part, and where each part ends."""
-    part = (keys.view(np.uint64) >> np.uint64(3)) % np.uint64(parts)
-    return np.argsort(part, kind="stable"), np.cumsum(np.bincount(part.astype(np.int64), minlength=parts))
+    """Order of the keys by part and value, and where each part ends."""
+    part = ((keys.view(np.uint64) >> np.uint64(3)) % np.uint64(parts)).astype(np.int64)
+    return np.lexsort((keys.view(np.uint64), part)), np.cumsum(np.bincount(part, minlength=parts))
 
 
 def ask(name: int, kind: str, keys: np.ndarray, values: np.ndarray, parts: int) -> pd.DataFrame:
+    """One row for each part of the keys: the keys as steps from one to the next, and their columns of values."""
     order, ends = dealt(keys, parts)
+    spans = list(zip([0, *ends[:-1]], ends))
+    keys, values = keys[order].view(np.uint64), values[order].reshape(len(keys), -1)
     return pd.DataFrame(
         {
             "kind": kind,
             "part": range(parts),
             "slice": name,
-            "key": np.split(keys[order], ends[:-1]) if parts > 1 else [keys[order]],
-            "value": [v.ravel() for v in (np.split(values[order], ends[:-1]) if parts > 1 else [values[order]])],
+            "key": [pack(np.diff(keys[i:j], prepend=np.uint64(0))) for i, j in spans],
+            "value": [pack(values[i:j].T.ravel()) for i, j in spans],
         }
     )
 
 
 def answer(rows: pd.DataFrame) -> pd.DataFrame:
     """Add up the values of equal keys of all slices; ``own`` marks one holder of each key that has a count."""
-    keys = np.concatenate(rows["key"].to_numpy())
-    sizes = rows["key"].map(len).to_numpy()
-    values = np.concatenate(rows["value"].to_numpy()).reshape(len(keys), -1) if len(keys) else np.zeros((0, 1))
+    steps = [unpack(k, np.uint64) for k in rows["key"]]
+    keys = np.concatenate([np.cumsum(k, dtype=np.uint64) for k in steps])
+    width = 3 if rows["kind"].iloc[0] == CONTEXTS else 1
+    values = np.concatenate([unpack(v, np.float64).reshape(width, -1) for v in rows["value"]], 1)
     distinct, at = np.unique(keys, return_inverse=True)
-    sums = np.stack([np.bincount(at, v, len(distinct)) for v in values.T], 1)
-    held = np.flatnonzero(values[:, 0] > 0)
+    sums = np.stack([np.bincount(at, v, len(distinct)) for v in values])
+    held = np.flatnonzero(values[0] > 0)
     own = np.zeros(len(keys), bool)
     own[held[np.unique(at[held], return_index=True)[1]]] = True
-    counts = sums[:, 0][sums[:, 0] > 0]
+    counts = sums[0][sums[0] > 0]
     tally = [float((counts == r).sum()) for r in range(1, TRUSTED + 2)] + [float(len(counts)), float(counts.sum())]
-    ends = np.cumsum(sizes)[:-1]
+    ends = np.cumsum([len(k) for k in steps])
+    spans = list(zip([0, *ends[:-1]], ends))
     return rows[["kind", "part", "slice"]].assign(
-        total=[t.ravel() for t in np.split(sums[at], ends)], own=np.split(own, ends), tally=[tally] + [[0.0] * len(tally)] * (len(rows) - 1)
+        total=[pack(sums[:, at[i:j]].ravel()) for i, j in spans],
+        own=[pack(own[i:j]) for i, j in spans],
+        tally=[tally] + [[0.0] * len(tally)] * (len(rows) - 1),
     )
 
 
 def answered(rows: pd.DataFrame, kind: str, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Totals and ownership in the order of ``keys``."""
+    """Totals (a row for each column of values) and ownership in the order of ``keys``."""
     rows = rows[rows["kind"] == kind].sort_values("part")
     order, _ = dealt(keys, len(rows))
-    total, own = np.concatenate(rows["total"].to_numpy()).reshape(len(keys), -1), np.concatenate(rows["own"].to_numpy())
-    back = np.empty(len(order), np.int64)
-    back[order] = np.arange(len(order))
-    return total[back], own[back].astype(bool)
+    width = 3 if kind == CONTEXTS else 1
+    total, own = np.empty((width, len(keys))), np.empty(len(keys), bool)
+    total[:, order] = np.concatenate([unpack(t, np.float64).reshape(width, -1) for t in rows["total"]], 1)
+    own[order] = np.concatenate([unpack(o, np.bool_) for o in rows["own"]])
+    return total, own
 
 
 def discounts(tally: np.ndarray) -> np.ndarray:
@@ -182,9 +202,9 @@ def score_backoff(docs: DataFrame) -> DataFrame:
     def ask_contexts(own: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row = next(own.itertuples(index=False))
         s = Slice(row)
-        share = word_shares(answered(answers, WORDS, s.word)[0][:, 0], tallies[WORDS])
+        share = word_shares(answered(answers, WORDS, s.word)[0][0], tallies[WORDS])
         total, mine = answered(answers, PAIRS, s.pair_keys())
-        total = total[mine, 0]
+        total = total[0, mine]
         before, now = s.pair_before[mine], s.pair_now[mine]
         sums = [np.bincount(before, v, len(s.word)) for v in (total, discounted(total, pair_kept), share[now])]
         return ask(row.slice, CONTEXTS, s.word, np.stack(sums, 1), parts)
@@ -196,10 +216,10 @@ def score_backoff(docs: DataFrame) -> DataFrame:
     def score(own: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row = next(own.itertuples(index=False))
         s = Slice(row)
-        count = answered(answers, WORDS, s.word)[0][:, 0]
+        count = answered(answers, WORDS, s.word)[0][0]
         share = word_shares(count, tallies[WORDS])
-        total = answered(answers, PAIRS, s.pair_keys())[0][:, 0]
-        seen, left, shares = answered(answers, CONTEXTS, s.word)[0].T
+        total = answered(answers, PAIRS, s.pair_keys())[0][0]
+        seen, left, shares = answered(answers, CONTEXTS, s.word)[0]
         whole = np.where(seen - left > 1e-9 * seen, seen, seen + 1)
         backoff = np.where(seen > 0, (1 - left / whole) / np.maximum(1 - shares, 1e-300), 1.0)
         pair = np.where(total > 0, discounted(total, pair_kept) / whole[s.pair_before], backoff[s.pair_before] * share[s.pair_now])
