@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from veil.llm.components import components
 from veil.llm.quality import score_quality
 from veil.llm.toxicity import score_toxicity
 from veil.llm.urls import judge_urls
@@ -65,3 +66,10 @@ def test_without_labels_scores_are_constant(spark):
     docs = labelled(spark)
     assert score_quality(docs, docs.limit(0), "good").select("score").distinct().count() == 1
     assert score_toxicity(docs, docs.limit(0), ["rude"]).select("rude").distinct().count() == 1
+
+
+def test_components_of_chains_and_stars(spark):
+    chain = [(i, i + 1) for i in range(1, 40)] + [(60 + i, 60) for i in range(1, 9)] + [(70, 90), (90, 80), (5, 5), (None, 3)]
+    random.Random(2).shuffle(chain)
+    got = {r.id: r.component for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
+    assert got == {i: 1 for i in range(1, 41)} | {i: 60 for i in range(60, 69)} | {i: 70 for i in (70, 80, 90)}
