@@ -12,6 +12,7 @@ CASES = [
     (LP.blocked_calls_by_reason, LP.BLOCKED_CALLS_BY_REASON_SQL),
     (LP.agent_disclosure_summary, LP.AGENT_DISCLOSURE_SUMMARY_SQL),
     (LP.budget_gate_requests, LP.BUDGET_GATE_REQUESTS_SQL),
+    (LP.ledger_size_by_tool, LP.LEDGER_SIZE_BY_TOOL_SQL),
     (LP.compact_ledger, LP.COMPACT_LEDGER_SQL),
 ]
 

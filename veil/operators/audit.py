@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veil.operators.guard import K_ANON
+from veil.session import kept
 
 
 def cell_counts(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -56,8 +57,6 @@ def overall_aggregate_calls(ledger: DataFrame, columns) -> DataFrame:
     parsed once and the (small) result is cached: filters over parsed fields
     would otherwise be pushed below the parse and re-parse every row.
     """
-    from pyspark import StorageLevel
-
     from veil.functions import requests as R
     from veil.operators.cohorts import names_only
     from veil.operators.ledger import dedupe_entries
@@ -72,7 +71,8 @@ def overall_aggregate_calls(ledger: DataFrame, columns) -> DataFrame:
         R.field(F.col("_v"), "agg").alias("agg"),
         R.field(F.col("_v"), "metric").alias("metric"),
         R.filters(F.col("_v")).alias("filters"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    parsed = kept(parsed)
     return parsed.where(F.col("_overall") & names_only(F.col("filters"), columns)).drop("_overall")
 
 
@@ -94,11 +94,11 @@ def differencing(ledger: DataFrame, table: DataFrame, k: int = K_ANON) -> DataFr
         set_key(F.concat("prev_filters", "filters")).alias("key_ab"),
         F.concat("prev_filters", "filters").alias("filters_ab"),
     )
-    pairs = pairs.persist()
+    pairs = kept(pairs)
     sets = calls.select(set_key(F.col("filters")).alias("set_key"), "filters").unionByName(
         pairs.select(F.col("key_ab").alias("set_key"), F.col("filters_ab").alias("filters"))
     )
-    sizes = cohort_sizes(table, sets).persist()
+    sizes = kept(cohort_sizes(table, sets))
     sa = sizes.select(F.col("set_key").alias("key_a"), F.col("n").alias("n_a"))
     sb = sizes.select(F.col("set_key").alias("key_b"), F.col("n").alias("n_b"))
     sab = sizes.select(F.col("set_key").alias("key_ab"), F.col("n").alias("n_ab"))

@@ -107,19 +107,19 @@ class Dataset:
 
     # The guarded questions, validated against this dataset's tiers.
     def aggregate(self, agg, metric=None, group_by=None, filters=(), sort="value_desc", limit=None, **kw):
-        return guard.aggregate(self.df, agg, metric, group_by, filters, sort, limit, policy=self.policy, **kw)
+        return guard.aggregate(self.df, agg, metric, group_by, filters, sort, limit, policy=self.policy, **{"max_rows": guard.MAX_ROWS} | kw)
 
     def group_values(self, column, **kw):
-        return guard.group_values(self.df, column, policy=self.policy, **kw)
+        return guard.group_values(self.df, column, policy=self.policy, **{"max_rows": guard.MAX_ROWS} | kw)
 
     def distribution(self, column, bins=guard.DEFAULT_BINS, group_by=None, filters=(), **kw):
-        return guard.distribution(self.df, column, bins, group_by, filters, policy=self.policy, **kw)
+        return guard.distribution(self.df, column, bins, group_by, filters, policy=self.policy, **{"max_rows": guard.MAX_ROWS} | kw)
 
     def correlate(self, x, y, group_by=None, filters=(), **kw):
-        return guard.correlate(self.df, x, y, group_by, filters, policy=self.policy, **kw)
+        return guard.correlate(self.df, x, y, group_by, filters, policy=self.policy, **{"max_rows": guard.MAX_ROWS} | kw)
 
     def compare_groups(self, metric, split_by, group_a, group_b, within=None, filters=(), **kw):
-        return guard.compare_groups(self.df, metric, split_by, group_a, group_b, within, filters, policy=self.policy, **kw)
+        return guard.compare_groups(self.df, metric, split_by, group_a, group_b, within, filters, policy=self.policy, **{"max_rows": guard.MAX_ROWS} | kw)
 
 
 def tiers_frame(spark: SparkSession, ds: Dataset) -> DataFrame:

@@ -131,7 +131,7 @@ MAX_TENURE_BY_LEVEL_SQL = _guarded_sql("level", "max(tenure_years)", "tenure_yea
 
 def avg_bonus_by_level_region_department(spark: SparkSession, folder: str) -> DataFrame:
     """Mean bonus per level x region x department; top 200 by value when more are released."""
-    return _agg(spark, folder, "avg", "bonus", ["level", "region", "department"])
+    return _agg(spark, folder, "avg", "bonus", ["level", "region", "department"], max_rows=guard.MAX_ROWS)
 
 
 AVG_BONUS_BY_LEVEL_REGION_DEPARTMENT_SQL = _guarded_sql(
@@ -211,7 +211,7 @@ COUNT_BY_LEVEL_GROUP_ASC_SQL = _guarded_sql("level", "count(*)", None, order=" O
 
 def count_by_four_keys_capped(spark: SparkSession, folder: str) -> DataFrame:
     """Head count per department x level x region x gender, top 200 by count."""
-    return _agg(spark, folder, "count", None, ["department", "level", "region", "gender"])
+    return _agg(spark, folder, "count", None, ["department", "level", "region", "gender"], max_rows=guard.MAX_ROWS)
 
 
 COUNT_BY_FOUR_KEYS_CAPPED_SQL = _guarded_sql(

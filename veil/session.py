@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -44,6 +44,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting a local one only when unset."""
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="veil-checkpoints-")
         spark.conf.set(CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -51,6 +53,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` computed once and stored for this run; a later run on changed files computes it anew."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run of a job."""
     root = ensure_checkpoint_dir(spark)
