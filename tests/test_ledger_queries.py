@@ -56,6 +56,7 @@ def test_compaction_rerun_adds_no_duplicates(spark, odd):
 
 
 def test_transcript_order(spark, sf001):
+    import json
     import os
 
     from veil.operators.ledger import transcript_lines
@@ -64,7 +65,7 @@ def test_transcript_order(spark, sf001):
     sessions = spark.read.parquet(os.path.join(sf001, "sessions.parquet"))
     one = ledger.select("session_id").first()["session_id"]
     lines = transcript_lines(ledger.where(f"session_id = {one}"), sessions.where(f"session_id = {one}")).orderBy("seq", "entry_id").collect()
-    assert lines[0]["seq"] == -1 and lines[0]["text"].startswith("DISCLOSURE TRANSCRIPT")
+    assert lines[0]["seq"] == -1 and json.loads(lines[0]["text"])["session_id"] == one
     calls = lines[1:]
     assert [r["seq"] for r in calls] == sorted(r["seq"] for r in calls)
     returned = {r["entry_id"]: r["returned"] for r in ledger.where(f"session_id = {one}").collect()}

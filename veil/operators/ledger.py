@@ -157,61 +157,18 @@ def write_audit_table(ledger: DataFrame, path: str) -> None:
     )
 
 
-RULE = "─" * 72
-
-
 def transcript_lines(ledger: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Transcript records: a header per session, then each call in order, verbatim.
+    """Transcript records: the session's totals as JSON, then each call in order with its text verbatim.
 
-    Columns: session_id, seq (-1 for the header), text.
+    Columns: session_id, seq (-1 for the header), entry_id, text.
     """
-    report = policy_report(ledger, sessions)
-    info = sessions.select("session_id", "agent", "dataset_name", "rows_ingested").dropDuplicates(["session_id"])
-    header = report.join(info, "session_id", "left").select(
-        "session_id",
-        F.lit(-1).cast("bigint").alias("seq"),
-        F.lit(-1).cast("bigint").alias("entry_id"),
-        F.concat_ws(
-            "\n",
-            F.lit("DISCLOSURE TRANSCRIPT"),
-            F.format_string("Session:                       %s", F.col("session_id").cast("string")),
-            F.format_string("Caller:                        %s", F.coalesce(F.col("agent"), F.lit("(unknown)"))),
-            F.format_string("Dataset:                       %s", F.coalesce(F.col("dataset_name"), F.lit("(unknown)"))),
-            F.lit(""),
-            F.format_string("Bytes read:                    %s", F.coalesce(F.col("bytes_ingested").cast("string"), F.lit("unknown"))),
-            F.format_string("Rows read:                     %s", F.coalesce(F.col("rows_ingested").cast("string"), F.lit("unknown"))),
-            F.format_string("Bytes released to the caller:  %s", F.col("bytes_released").cast("string")),
-            F.lit("Raw rows released:             0"),
-            F.format_string("Values released:               %s of %s budget", F.col("cells_released").cast("string"), F.lit(str(BUDGET_CELLS))),
-            F.format_string("Calls refused:                 %s", F.col("calls_blocked").cast("string")),
-            F.format_string("Groups suppressed as too small: %s", F.col("groups_suppressed").cast("string")),
-            F.lit(""),
-            F.lit("Below is every call in order and, character for character, everything"),
-            F.lit("the caller received back. Nothing is summarised."),
-            F.lit(""),
-        ).alias("text"),
-    )
-    calls = dedupe_entries(ledger).select(
-        "session_id",
-        "seq",
-        "entry_id",
-        F.concat_ws(
-            "\n",
-            F.lit(RULE),
-            F.format_string(
-                "#%s  %s  %s  [%s]",
-                F.col("seq").cast("string"),
-                F.date_format("at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
-                F.col("tool"),
-                F.col("verdict"),
-            ),
-            F.concat(F.lit("ASKED:    "), F.when(F.length("args") > 0, F.col("args")).otherwise(F.lit("(no arguments)"))),
-            F.lit("RECEIVED:"),
-            F.when(F.length("returned") > 0, F.col("returned")).otherwise(F.lit("(nothing)")),
-            F.lit(""),
-        ).alias("text"),
-    )
-    return header.unionByName(calls)
+    about = sessions.select("session_id", "agent", "dataset_name", "started_at").dropDuplicates(["session_id"])
+    totals = policy_report(ledger, sessions).join(about, "session_id", "left")
+    before_calls = F.lit(-1).cast("bigint")
+    header = totals.select("session_id", before_calls.alias("seq"), before_calls.alias("entry_id"), F.to_json(F.struct("*")).alias("text"))
+    title = F.concat_ws(" ", F.lit("== call"), "seq", "tool", "verdict", F.col("at").cast("string"))
+    call = F.concat_ws("\n", title, "args", F.lit("-- answer"), "returned")
+    return header.unionByName(dedupe_entries(ledger).select("session_id", "seq", "entry_id", call.alias("text")))
 
 
 def write_transcripts(ledger: DataFrame, sessions: DataFrame, path: str) -> None:
