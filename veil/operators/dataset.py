@@ -88,7 +88,7 @@ class Dataset:
             "rows": self.row_count,
             "policy": {
                 "k_anonymity": guard.K_ANON,
-                "rule": f"Any group describing fewer than {guard.K_ANON} people is suppressed before you see it.",
+                "rule": f"Groups below {guard.K_ANON} rows are left out of every answer.",
                 "sealed_columns": sealed,
             },
             "columns": [
