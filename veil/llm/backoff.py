@@ -93,17 +93,17 @@ def dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def ask(name: int, kind: str, keys: np.ndarray, values: np.ndarray, parts: int) -> pd.DataFrame:
-    """One row for each part of the keys: the keys as steps from one to the next, and their columns of values."""
+    """One row for each part that has keys: the keys as steps from one to the next, and their columns of values."""
     order, ends = dealt(keys, parts)
-    spans = list(zip([0, *ends[:-1]], ends))
+    spans = [(part, i, j) for part, (i, j) in enumerate(zip([0, *ends[:-1]], ends)) if i < j]
     keys, values = keys[order].view(np.uint64), values[order].reshape(len(keys), -1)
     return pd.DataFrame(
         {
             "kind": kind,
-            "part": range(parts),
+            "part": [part for part, _, _ in spans],
             "slice": name,
-            "key": [pack(np.diff(keys[i:j], prepend=np.uint64(0))) for i, j in spans],
-            "value": [pack(values[i:j].T.ravel()) for i, j in spans],
+            "key": [pack(np.diff(keys[i:j], prepend=np.uint64(0))) for _, i, j in spans],
+            "value": [pack(values[i:j].T.ravel()) for _, i, j in spans],
         }
     )
 
@@ -130,10 +130,10 @@ def answer(rows: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def answered(rows: pd.DataFrame, kind: str, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def answered(rows: pd.DataFrame, kind: str, keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """Totals (a row for each column of values) and ownership in the order of ``keys``."""
     rows = rows[rows["kind"] == kind].sort_values("part")
-    order, _ = dealt(keys, len(rows))
+    order, _ = dealt(keys, parts)
     width = 3 if kind == CONTEXTS else 1
     total, own = np.empty((width, len(keys))), np.empty(len(keys), bool)
     total[:, order] = np.concatenate([unpack(t, np.float64).reshape(width, -1) for t in rows["total"]], 1)
@@ -202,8 +202,8 @@ def score_backoff(docs: DataFrame) -> DataFrame:
     def ask_contexts(own: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row = next(own.itertuples(index=False))
         s = Slice(row)
-        share = word_shares(answered(answers, WORDS, s.word)[0][0], tallies[WORDS])
-        total, mine = answered(answers, PAIRS, s.pair_keys())
+        share = word_shares(answered(answers, WORDS, s.word, parts)[0][0], tallies[WORDS])
+        total, mine = answered(answers, PAIRS, s.pair_keys(), parts)
         total = total[0, mine]
         before, now = s.pair_before[mine], s.pair_now[mine]
         sums = [np.bincount(before, v, len(s.word)) for v in (total, discounted(total, pair_kept), share[now])]
@@ -216,10 +216,10 @@ def score_backoff(docs: DataFrame) -> DataFrame:
     def score(own: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         row = next(own.itertuples(index=False))
         s = Slice(row)
-        count = answered(answers, WORDS, s.word)[0][0]
+        count = answered(answers, WORDS, s.word, parts)[0][0]
         share = word_shares(count, tallies[WORDS])
-        total = answered(answers, PAIRS, s.pair_keys())[0][0]
-        seen, left, shares = answered(answers, CONTEXTS, s.word)[0]
+        total = answered(answers, PAIRS, s.pair_keys(), parts)[0][0]
+        seen, left, shares = answered(answers, CONTEXTS, s.word, parts)[0]
         whole = np.where(seen - left > 1e-9 * seen, seen, seen + 1)
         backoff = np.where(seen > 0, (1 - left / whole) / np.maximum(1 - shares, 1e-300), 1.0)
         pair = np.where(total > 0, discounted(total, pair_kept) / whole[s.pair_before], backoff[s.pair_before] * share[s.pair_now])

@@ -11,9 +11,12 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
@@ -71,7 +74,8 @@ def fit_chain(sample: DataFrame, categories: list[str], most_marks: int = 1500,
 
     Returns the marks used and, per category, the weights (those of the marks, then those of
     earlier categories) and the intercept. A category that no document or every document
-    has gets a constant; so do all for an empty sample.
+    has gets a constant; so do all for an empty sample. The models of one category are
+    fitted at the same time, since each of their many short jobs leaves executors idle.
     """
     ensure_checkpoint_dir(sample.sparkSession)
     sample = sample.repartition(6, "doc_id").checkpoint()
@@ -92,16 +96,18 @@ def fit_chain(sample: DataFrame, categories: list[str], most_marks: int = 1500,
             models.append((np.zeros(width), 12.0 if count and ones[i] else -12.0))
             continue
         learner = learner.copy({learner.labelCol: category})
-        models.append(_as_model(learner.fit(rows), width))
-        if i + 1 < len(categories):
-            parts = []
-            for fold in range(folds):
-                weights, bias = _as_model(learner.fit(rows.where(F.col("fold") != fold)), width)
-                parts.append(rows.where(F.col("fold") == fold).withColumn("x", _with_earlier(weights, bias, len(categories), i)("x")))
-            rows = parts[0]
-            for part in parts[1:]:
-                rows = rows.union(part)
-            rows = rows.checkpoint()
+        later = i + 1 < len(categories)
+        seen = [rows, *[rows.where(F.col("fold") != fold) for fold in range(folds) if later]]
+        fit = inheritable_thread_target(rows.sparkSession)(lambda part: _as_model(learner.copy().fit(part), width))
+        with ThreadPool(len(seen)) as pool:
+            whole, *without_fold = pool.map(fit, seen)
+        models.append(whole)
+        if later:
+            parts = [
+                rows.where(F.col("fold") == fold).withColumn("x", _with_earlier(*model, len(categories), i)("x"))
+                for fold, model in enumerate(without_fold)
+            ]
+            rows = reduce(DataFrame.union, parts).checkpoint()
     return vocabulary, models
 
 
