@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import lru_cache, reduce
+from itertools import chain
 from multiprocessing.pool import ThreadPool
 
 import numpy as np
@@ -29,10 +30,27 @@ from veil.session import ensure_checkpoint_dir
 BEGINNINGS = (4, 5, 6, 7)
 
 
+def words(text: str | None) -> set[str]:
+    return set((text or "").lower().split())
+
+
+@lru_cache(1 << 16)
+def word_marks(word: str) -> tuple[str, ...]:
+    """A word without the signs around it, and its first letters followed by ``*``."""
+    word = word.strip("!?.,;:*#&%$\"'()|")
+    return word, *(word[:n] + "*" for n in BEGINNINGS if len(word) >= n)
+
+
 def marks(text: str | None) -> set[str]:
-    """Lower-case words of a text without the signs around them, and their first letters followed by ``*``."""
-    words = {w.strip("!?.,;:*#&%$\"'()|") for w in set((text or "").lower().split())}
-    return words.union(*({w[:n] + "*" for w in words if len(w) >= n} for n in BEGINNINGS))
+    """The marks of all lower-case words of a text."""
+    return set(chain.from_iterable(map(word_marks, words(text))))
+
+
+def place_finder(vocabulary: list[str]) -> Callable[[str | None], list[int]]:
+    """A function that gives the sorted places in ``vocabulary`` of a text's marks; it remembers words it has met."""
+    index = {m: i for i, m in enumerate(vocabulary)}
+    known = lru_cache(1 << 16)(lambda word: tuple(index[m] for m in word_marks(word) if m in index))
+    return lambda text: sorted(set(chain.from_iterable(map(known, words(text)))))
 
 
 def telling_marks(sample: DataFrame, categories: list[str], most: int) -> list[str]:
@@ -54,7 +72,7 @@ def telling_marks(sample: DataFrame, categories: list[str], most: int) -> list[s
         yield pd.DataFrame({"mark": seen, "n": [total[m] for m in seen]} | {f"c{i}": [c[m] for m in seen] for i, c in enumerate(by)})
 
     schema = ", ".join(["mark string", "n long", *(f"c{i} long" for i in range(len(categories)))])
-    counts = sample.mapInPandas(count, schema).groupBy("mark").agg(F.sum("n").alias("n"), *[F.sum(f"c{i}").alias(f"c{i}") for i in range(len(categories))])
+    counts = sample.mapInPandas(count, schema).groupBy("mark").agg(F.sum("n").alias("n"), *[F.sum(f"c{i}").alias(f"c{i}") for i in range(len(categories))]).checkpoint()
     rows, *positive = sample.agg(F.count("*"), *[F.sum(c) for c in categories]).first()
     found: set[str] = set()
     for i, ones in enumerate(positive):
@@ -80,14 +98,16 @@ def fit_chain(sample: DataFrame, categories: list[str], most_marks: int = 1500,
     ensure_checkpoint_dir(sample.sparkSession)
     sample = sample.repartition(6, "doc_id").checkpoint()
     vocabulary = telling_marks(sample, categories, most_marks)
-    index = {m: i for i, m in enumerate(vocabulary)}
-    width = max(1, len(index)) + len(categories)
+    width = max(1, len(vocabulary)) + len(categories)
 
-    @F.udf(VectorUDT())
-    def features(text: str) -> SparseVector:
-        return SparseVector(width, sorted({index[m]: 1.0 for m in marks(text) if m in index}.items()))
+    def places(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        find = place_finder(vocabulary)
+        for frame in frames:
+            yield frame[["doc_id", *categories]].assign(places=pd.Series([find(t) for t in frame["text"]], frame.index, object))
 
-    rows = sample.select(features("text").alias("x"), F.pmod(F.xxhash64("doc_id"), F.lit(folds)).alias("fold"), *[F.col(c).cast("double") for c in categories]).checkpoint()
+    features = F.udf(lambda at: SparseVector(width, at, [1.0] * len(at)), VectorUDT())
+    found = sample.mapInPandas(places, sample.drop("text").select("doc_id", *categories, F.array().cast("array<int>").alias("places")).schema)
+    rows = found.select(features("places").alias("x"), F.pmod(F.xxhash64("doc_id"), F.lit(folds)).alias("fold"), *[F.col(c).cast("double") for c in categories]).checkpoint()
     learner = LogisticRegression(featuresCol="x", regParam=0.001, maxIter=25, standardization=False)
     count, *ones = rows.agg(F.count("*"), *[F.sum(c) for c in categories]).first()
     models = []
@@ -131,11 +151,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], sa
     """
     vocabulary, models = fit_chain(labelled_sample(docs, labels, categories, sample_rows), categories)
     first = max(1, len(vocabulary))
-    table = {m: np.array([w[i] for w, _ in models]) for i, m in enumerate(vocabulary)}
+    table = np.array([w[:first] for w, _ in models]).T
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        find = place_finder(vocabulary)
         for frame in frames:
-            sums = np.array([sum((table[m] for m in marks(t) if m in table), np.zeros(len(models))) for t in frame["text"]]).reshape(len(frame), len(models))
+            sums = np.array([table[np.array(find(t), int)].sum(0) for t in frame["text"]]).reshape(len(frame), len(models))
             out = np.zeros_like(sums)
             for i, (weights, bias) in enumerate(models):
                 total = sums[:, i] + bias + out[:, :i] @ weights[first : first + i]
