@@ -69,7 +69,8 @@ def telling_marks(sample: DataFrame, categories: list[str], most: int) -> list[s
                     if flag:
                         counter.update(found)
         seen = [m for m, n in total.items() if n > 1]
-        yield pd.DataFrame({"mark": seen, "n": [total[m] for m in seen]} | {f"c{i}": [c[m] for m in seen] for i, c in enumerate(by)})
+        if seen:
+            yield pd.DataFrame({"mark": seen, "n": [total[m] for m in seen]} | {f"c{i}": [c[m] for m in seen] for i, c in enumerate(by)})
 
     schema = ", ".join(["mark string", "n long", *(f"c{i} long" for i in range(len(categories)))])
     counts = sample.mapInPandas(count, schema).groupBy("mark").agg(F.sum("n").alias("n"), *[F.sum(f"c{i}").alias(f"c{i}") for i in range(len(categories))]).checkpoint()
