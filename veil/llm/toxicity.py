@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 from itertools import chain
 from multiprocessing.pool import ThreadPool
 
@@ -29,6 +29,9 @@ from veil.session import ensure_checkpoint_dir
 
 BEGINNINGS = (4, 5, 6, 7)
 
+#: Tasks of each of the many short jobs that fit a model to the bounded sample.
+FIT_TASKS = 6
+
 
 def words(text: str | None) -> set[str]:
     return set((text or "").lower().split())
@@ -108,7 +111,7 @@ def fit_chain(sample: DataFrame, categories: list[str], most_marks: int = 1500,
 
     features = F.udf(lambda at: SparseVector(width, at, [1.0] * len(at)), VectorUDT())
     found = sample.mapInPandas(places, sample.drop("text").select("doc_id", *categories, F.array().cast("array<int>").alias("places")).schema)
-    rows = found.select(features("places").alias("x"), F.pmod(F.xxhash64("doc_id"), F.lit(folds)).alias("fold"), *[F.col(c).cast("double") for c in categories]).checkpoint()
+    rows = found.select(features("places").alias("x"), F.pmod(F.xxhash64("doc_id"), F.lit(folds)).alias("fold"), *[F.col(c).cast("double") for c in categories]).checkpoint().coalesce(FIT_TASKS)
     learner = LogisticRegression(featuresCol="x", regParam=0.001, maxIter=25, standardization=False)
     count, *ones = rows.agg(F.count("*"), *[F.sum(c) for c in categories]).first()
     models = []
@@ -124,19 +127,16 @@ def fit_chain(sample: DataFrame, categories: list[str], most_marks: int = 1500,
             whole, *without_fold = pool.map(fit, seen)
         models.append(whole)
         if later:
-            parts = [
-                rows.where(F.col("fold") == fold).withColumn("x", _with_earlier(*model, len(categories), i)("x"))
-                for fold, model in enumerate(without_fold)
-            ]
-            rows = reduce(DataFrame.union, parts).checkpoint()
+            rows = rows.withColumn("x", _with_earlier(without_fold, len(categories), i)("x", "fold")).checkpoint().coalesce(FIT_TASKS)
     return vocabulary, models
 
 
-def _with_earlier(weights: np.ndarray, bias: float, categories: int, at: int):
-    """Put the predicted probability of category ``at`` into its place behind the marks."""
+def _with_earlier(without_fold: list[tuple[np.ndarray, float]], categories: int, at: int):
+    """Put the probability of category ``at``, by the model that has not seen the row's fold, into its place behind the marks."""
 
     @F.udf(VectorUDT())
-    def put(x: SparseVector) -> SparseVector:
+    def put(x: SparseVector, fold: int) -> SparseVector:
+        weights, bias = without_fold[fold]
         p = 1 / (1 + math.exp(-max(-50.0, min(50.0, bias + float(weights[x.indices] @ x.values)))))
         place = x.size - categories + at
         return SparseVector(x.size, sorted([*zip(x.indices.tolist(), x.values.tolist()), (place, p)]))
