@@ -1,13 +1,11 @@
 """Streaming ledger jobs: final state equals the batch statement, also across a restart."""
 
-import os
-import tempfile
-
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from veil.plans import streams as ST
-from veil.sources.tables import LEDGER_COLUMNS
+from veil.sources.tables import LEDGER_COLUMNS, read_table
 from veil.streaming import ledger_streams as LS
 
 CASES = [
@@ -24,32 +22,19 @@ def test_stream_matches_batch(spark, request, fn, sql, tables):
     assert_same(fn(spark, folder), folder, sql)
 
 
-def test_restart_neither_loses_nor_repeats(spark, sf001):
-    """Split the ledger into arrival-ordered files, stop after some batches, restart."""
-    from pyspark.sql import functions as F
-
-    work = tempfile.mkdtemp(prefix="veil-stream-test-")
-    src = os.path.join(work, "src")
-    ledger = spark.read.parquet(os.path.join(sf001, "disclosure_ledger.parquet"))
-    ordered = ledger.withColumn("_part", F.ntile(6).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("received_at")))
-    for p in range(1, 7):
-        ordered.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(os.path.join(src, f"p{p}"))
-    files = []
-    for p in range(1, 7):
-        d = os.path.join(src, f"p{p}")
-        files += [os.path.join(d, f) for f in os.listdir(d) if f.endswith(".parquet")]
-    flat = os.path.join(work, "flat")
-    os.makedirs(flat)
-    for i, f in enumerate(files):
-        os.link(f, os.path.join(flat, f"disclosure_ledger_{i:03d}.parquet"))
-    table, ck = os.path.join(work, "table"), os.path.join(work, "ck")
-    first = LS.ledger_stream(spark, flat, ledger.schema, glob="disclosure_ledger_*.parquet", files_per_batch=1)
-    writer = LS.deduped(first).writeStream.format("parquet").option("path", table).option("checkpointLocation", ck).partitionBy("session_id")
-    q = writer.trigger(processingTime="0 seconds").start()
-    while len(q.recentProgress) < 2:
-        q.awaitTermination(1)
-    q.stop()
-    LS.ingest_to_audit_table(LS.ledger_stream(spark, flat, ledger.schema, glob="disclosure_ledger_*.parquet", files_per_batch=1), table, ck)
-    got = LS.read_audit_table(spark, table, LEDGER_COLUMNS)
-    assert got.count() == ledger.dropDuplicates(["entry_id"]).count()
-    assert got.select("entry_id").distinct().count() == got.count()
+def test_restarts_late_files_and_repeats(spark, sf001, tmp_path):
+    """The newest rows come first, then much older ones, then all again; each run goes on where the last one ended."""
+    ledger = read_table(spark, sf001, "disclosure_ledger")
+    middle = ledger.selectExpr("percentile_approx(received_at, 0.5)").first()[0]
+    recent = F.col("received_at") >= F.lit(middle)
+    source = tmp_path / "source"
+    for part in (ledger.where(recent), ledger.where(~recent), ledger):
+        part.coalesce(1).write.mode("append").parquet(str(source))
+        run = lambda job, name, *to: job(LS.ledger_stream(spark, str(source), ledger.schema), *to, str(tmp_path / name / "checkpoint"))
+        run(LS.ingest_to_audit_table, "ingest", f"file:{tmp_path}/ingest/table")
+        run(LS.calls_per_hour, "calls", f"file:{tmp_path}/calls")
+        run(LS.budget_monitor, "budget", f"file:{tmp_path}/budget")
+    assert_same(LS.read_audit_table(spark, str(tmp_path / "ingest/table"), LEDGER_COLUMNS), sf001, ST.INGEST_LEDGER_STREAM_SQL)
+    assert_same(LS.read_calls_per_hour(spark, str(tmp_path / "calls")), sf001, ST.LEDGER_CALLS_PER_HOUR_STREAM_SQL)
+    state = LS.latest(spark, str(tmp_path / "budget/updates"), ["session_id"])
+    assert_same(state.select("session_id", "cells_released", "exhausted_seq", "budget_remaining"), sf001, ST.BUDGET_MONITOR_STREAM_SQL)

@@ -6,6 +6,7 @@ import pytest
 import regex
 
 from veil.functions.jsontext import compact_bytes, count_cells, payload_of
+from veil.operators.textscan import identifying_values, leak_scan
 from veil.plans import texts as TX
 
 WORDCH = regex.compile(r"[\p{L}\p{N}]")
@@ -47,6 +48,14 @@ def test_leak_scan(spark, request, tables):
     assert got == brute_force_leaks(folder)
 
 
+def test_case_is_ignored_for_all_letters(spark):
+    # made-up names for the test
+    texts = [(1, 1, "ask ΝΙΚΟΣ ΑΒΓ now"), (2, 1, "Νικος Αβγδ"), (3, 1, "JOSS"), (4, 1, "joſs")]
+    ledger = spark.createDataFrame(texts, "entry_id long, session_id long, returned string")
+    values = identifying_values(spark.createDataFrame([(" νικοσ αβγ ",), ("Joss",)], "name string"), ["name"])
+    assert {(r.entry_id, r.matched_value) for r in leak_scan(ledger, values).collect()} == {(1, "νικοσ αβγ"), (3, "joss"), (4, "joss")}
+
+
 EMAIL = regex.compile(r"[\p{L}\p{N}._%+\-]+@(?:[\p{L}\p{N}\-]+\.)+\p{L}{2,}")
 EID = regex.compile(r"(?<![\p{L}\p{N}])E[0-9]{6,}(?![\p{L}\p{N}])")
 
