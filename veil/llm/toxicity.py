@@ -13,11 +13,9 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
-from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
@@ -29,8 +27,8 @@ from veil.session import ensure_checkpoint_dir
 
 BEGINNINGS = (4, 5, 6, 7)
 
-#: Tasks of each of the many short jobs that fit a model to the bounded sample.
-FIT_TASKS = 6
+#: Tasks of each of the many short jobs that fit a model to the bounded sample; up to four need no shuffle.
+FIT_TASKS = 4
 
 
 def words(text: str | None) -> set[str]:
@@ -96,8 +94,7 @@ def fit_chain(sample: DataFrame, categories: list[str], most_marks: int = 1500,
 
     Returns the marks used and, per category, the weights (those of the marks, then those of
     earlier categories) and the intercept. A category that no document or every document
-    has gets a constant; so do all for an empty sample. The models of one category are
-    fitted at the same time, since each of their many short jobs leaves executors idle.
+    has gets a constant; so do all for an empty sample.
     """
     ensure_checkpoint_dir(sample.sparkSession)
     sample = sample.repartition(6, "doc_id").checkpoint()
@@ -122,9 +119,7 @@ def fit_chain(sample: DataFrame, categories: list[str], most_marks: int = 1500,
         learner = learner.copy({learner.labelCol: category})
         later = i + 1 < len(categories)
         seen = [rows, *[rows.where(F.col("fold") != fold) for fold in range(folds) if later]]
-        fit = inheritable_thread_target(rows.sparkSession)(lambda part: _as_model(learner.copy().fit(part), width))
-        with ThreadPool(len(seen)) as pool:
-            whole, *without_fold = pool.map(fit, seen)
+        whole, *without_fold = [_as_model(learner.fit(part), width) for part in seen]
         models.append(whole)
         if later:
             rows = rows.withColumn("x", _with_earlier(without_fold, len(categories), i)("x", "fold")).checkpoint().coalesce(FIT_TASKS)
