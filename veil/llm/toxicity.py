@@ -35,18 +35,12 @@ def words(text: str | None) -> set[str]:
     return set((text or "").lower().split())
 
 
-@lru_cache(1 << 16)
 def word_marks(word: str) -> tuple[str, ...]:
     """A word without the signs around it, and its first letters followed by ``*``."""
     word = word.strip("!?.,;:*#&%$\"'()|")
     return word, *(word[:n] + "*" for n in BEGINNINGS if len(word) >= n)
 
 
-def marks(text: str | None) -> set[str]:
-    """The marks of all lower-case words of a text."""
-    return set(chain.from_iterable(map(word_marks, words(text))))
-
-
 def place_finder(vocabulary: list[str]) -> Callable[[str | None], list[int]]:
     """A function that gives the sorted places in ``vocabulary`` of a text's marks; it remembers words it has met."""
     index = {m: i for i, m in enumerate(vocabulary)}
@@ -62,9 +56,10 @@ def telling_marks(sample: DataFrame, categories: list[str], most: int) -> list[s
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total, by = Counter(), [Counter() for _ in categories]
+        known = lru_cache(1 << 16)(word_marks)
         for frame in frames:
             for text, *flags in frame[["text", *categories]].itertuples(index=False):
-                found = marks(text)
+                found = set(chain.from_iterable(map(known, words(text))))
                 total.update(found)
                 for flag, counter in zip(flags, by):
                     if flag:
