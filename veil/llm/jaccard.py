@@ -68,49 +68,56 @@ def needed(n, percent: int):
 
 
 def with_prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n`` shingles, a ``digest`` and the parity of the set, and its ``prefix`` with the rarest shingles first."""
+    """``doc_id``, ``n`` shingles, a ``digest`` and the parity of the set, and its ``prefix`` with the rarest shingles first.
+
+    ``rare`` counts the shingles of the whole set that are not frequent; they come before all others.
+    """
     frequent, places = frequent_shingles(docs, width)
 
-    def prefix(shingles: np.ndarray) -> np.ndarray:
+    def prefix(shingles: np.ndarray) -> tuple[np.ndarray, int]:
         size = len(shingles) - needed(len(shingles), percent) + LEVELS[-1]
         at = np.searchsorted(frequent, shingles)
         often = frequent[np.minimum(at, len(frequent) - 1)] == shingles if len(frequent) else np.zeros(len(shingles), bool)
         rare = shingles[~often]
-        return rare[:size] if len(rare) >= size else np.concatenate([rare, shingles[often][np.argsort(places[at[often]])]])[:size]
+        ordered = rare if len(rare) >= size else np.concatenate([rare, shingles[often][np.argsort(places[at[often]])]])
+        return ordered[:size], len(rare)
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             sets = [shingle_set(t, width) for t in frame["text"]]
+            prefixes = [prefix(s) for s in sets]
             yield pd.DataFrame(
                 {
                     "doc_id": frame["doc_id"].astype("Int64"),
                     "n": [len(s) for s in sets],
                     "digest": [xxh3_128_digest(s.tobytes()) for s in sets],
-                    "prefix": [prefix(s) for s in sets],
+                    "rare": [rare for _, rare in prefixes],
+                    "prefix": [first for first, _ in prefixes],
                 }
                 | dict(zip(PARITY, np.array([parity(s) for s in sets], np.int64).reshape(-1, 4).T))
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        describe, "doc_id long, n long, digest binary, prefix array<long>, " + ", ".join(f"{c} long" for c in PARITY)
+        describe, "doc_id long, n long, digest binary, rare long, prefix array<long>, " + ", ".join(f"{c} long" for c in PARITY)
     )
 
 
 def shared_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """The shingles of each ``doc``'s prefix that other documents have in theirs, and the level ``m`` it asks for.
 
-    ``alone`` counts the prefix shingles that no other prefix has. Where another document is
-    similar enough, these are missing in it; documents with too many have no partner and are left out.
+    Two similar documents share a shingle of their shortest prefixes; documents that share none are left out.
+    ``alone`` counts the rare shingles of the shortest prefix that no other prefix has. They are missing in
+    every ``complete`` document, whose prefix holds all its rare shingles. Others may have them behind their prefix.
     """
-    spread = sets.select("doc", "n", F.size("prefix").alias("size"), F.posexplode("prefix").alias("at", "key"))
+    spread = sets.select("doc", "n", "rare", F.size("prefix").alias("size"), F.posexplode("prefix").alias("at", "key"))
     shared = spread.join(spread.groupBy("key").agg(F.count("*").alias("held_by")).where("held_by > 1"), "key")
-    lists = shared.groupBy("doc", "n", "size").agg(F.array_sort(F.collect_list(F.struct("held_by", "key", "at"))).alias("keys"))
+    lists = shared.groupBy("doc", "n", "rare", "size").agg(F.array_sort(F.collect_list(F.struct("held_by", "key", "at"))).alias("keys"))
     cost = lambda m: F.aggregate(looked_up(F.lit(m), percent), F.lit(0).cast("long"), lambda total, k: total + k["held_by"]) * (1 + VERIFY_COST / m)
     choices = [F.when(overlap(percent) >= m, F.struct(cost(m).alias("cost"), F.lit(m).alias("m"))) for m in LEVELS]
     first = F.filter("keys", lambda k: k["at"] <= F.col("n") - overlap(percent))
-    alone = F.least("size", F.col("n") - overlap(percent) + 1) - F.size(first)
-    chosen = lists.withColumns({"m": F.least(*choices)["m"], "alone": alone})
-    return chosen.where(F.col("n") - F.col("alone") >= overlap(percent)).drop("size").join(sets.select("doc", *PARITY), "doc")
+    alone = F.least("rare", F.col("n") - overlap(percent) + 1) - F.size(F.filter(first, lambda k: k["at"] < F.col("rare")))
+    chosen = lists.where(F.size(first) > 0).withColumns({"m": F.least(*choices)["m"], "alone": alone, "complete": F.col("rare") <= F.col("size")})
+    return chosen.drop("rare", "size").join(sets.select("doc", *PARITY), "doc")
 
 
 def overlap(percent: int) -> Column:
@@ -128,9 +135,10 @@ def looked_up(m: Column, percent: int) -> Column:
 
 
 def _possible(percent: int) -> Column:
-    """Whether ``doc`` and ``b`` can be similar enough, by their sizes, what each has alone, and their parities."""
+    """Whether ``doc`` and ``b`` can be similar enough, by their sizes, what each is known to have alone, and their parities."""
     both = F.col("n") + F.col("other_n")
-    most = F.least(F.col("n") - F.col("alone"), F.col("other_n") - F.col("other_alone"))
+    missing = lambda alone, complete: F.when(F.col(complete), F.col(alone)).otherwise(0)
+    most = F.least(F.col("n") - missing("alone", "other_complete"), F.col("other_n") - missing("other_alone", "complete"))
     apart = reduce(Column.__add__, [F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in PARITY])
     return (most * 100 >= (both - most) * percent) & (apart * (100 + percent) <= both * (100 - percent))
 
@@ -178,9 +186,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     ensure_checkpoint_dir(docs.sparkSession)
     sets = with_prefixes(docs, width, percent).checkpoint()
     usable = sets.where("n > 0 and doc_id is not null")
-    first = usable.groupBy("digest").agg(F.min(F.struct("doc_id", "n", "prefix", *PARITY)).alias("s"))
-    lists = shared_prefixes(first.select(F.col("s.doc_id").alias("doc"), "s.n", "s.prefix", *[f"s.{c}" for c in PARITY]), percent).checkpoint()
-    about = ["doc", "n", "alone", *PARITY]
+    first = usable.groupBy("digest").agg(F.min(F.struct("doc_id", "n", "rare", "prefix", *PARITY)).alias("s"))
+    lists = shared_prefixes(first.select(F.col("s.doc_id").alias("doc"), "s.n", "s.rare", "s.prefix", *[f"s.{c}" for c in PARITY]), percent).checkpoint()
+    about = ["doc", "n", "alone", "complete", *PARITY]
     other = [F.col(c).alias("b" if c == "doc" else f"other_{c}") for c in about]
     entries = lists.select(*about, "m", F.explode(F.array(*[F.struct(F.lit(m).alias("level"), looked_up(F.lit(m), percent).alias("keys")) for m in LEVELS])).alias("e"))
     entries = entries.select(*about, "m", "e.level", F.explode("e.keys.key").alias("key"))
