@@ -3,7 +3,8 @@
 A token budget flows down a tree of, for example, domain, language and source. A branch
 that has too little text passes what it cannot use to its siblings; only when they are
 full too does the branch above hand on less. Each leaf then reads its documents in
-seeded order, whole epochs first and then the beginning of one more.
+seeded order, whole epochs first and then the beginning of one more, up to and with
+the document in which its budget ends.
 """
 
 from __future__ import annotations
@@ -52,7 +53,9 @@ def mix(docs: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[st
 
     ``docs`` has ``doc_id``, ``text`` and the string columns ``levels``. ``total`` is the token
     budget (words between blanks), by default as many as there are; no document is read more
-    than ``most_epochs`` times. A null level is the branch ``unknown``. Texts without words
+    than ``most_epochs`` times. The document in which a leaf's budget ends is read whole, so a leaf
+    with a budget is never empty and exceeds it by less than one document. A null level is the
+    branch ``unknown``. Texts without words
     and documents beyond the budget are not returned; repeated rows are chosen each by itself.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -62,7 +65,7 @@ def mix(docs: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[st
     sizes = rows.groupBy(*levels).agg(F.sum("n_tokens").cast("double").alias("size")).withColumn("capacity", F.col("size") * most_epochs)
     total = total if total is not None else rows.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
     plan = share_budget(sizes, levels, weights, total).select(
-        *levels, F.floor(F.col("budget") / F.col("size") + 1e-9).alias("full"), F.greatest(F.lit(0.0), F.expr("budget - floor(budget / size + 1e-9) * size")).alias("rest")
+        *levels, F.floor(F.col("budget") / F.col("size") + 1e-9).alias("full"), F.greatest(F.lit(0.0), F.expr("round(budget - floor(budget / size + 1e-9) * size, 3)")).alias("rest")
     )
     ranked = (
         rows.join(plan, list(levels))
@@ -75,6 +78,6 @@ def mix(docs: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[st
     placed = ranked.join(totals.withColumn("before", F.coalesce(F.sum("in_block").over(before), F.lit(0))), [*levels, "block"])
     cut = "before < rest and before + in_block > rest"
     inside = Window.partitionBy(*levels, "block").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    at_cut = placed.where(cut).withColumn("more", F.col("before") + F.sum("n_tokens").over(inside) <= F.col("rest"))
+    at_cut = placed.where(cut).withColumn("more", F.col("before") + F.sum("n_tokens").over(inside) - F.col("n_tokens") < F.col("rest"))
     chosen = placed.where(f"not ({cut})").withColumn("more", F.expr("before + in_block <= rest")).unionByName(at_cut)
     return chosen.withColumn("epochs", F.col("full") + F.col("more").cast("long")).where("epochs > 0").select("doc_id", *levels, "n_tokens", "epochs")
