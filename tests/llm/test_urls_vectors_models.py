@@ -10,7 +10,7 @@ from veil.llm.toxicity import score_toxicity
 from veil.llm.urls import judge_urls
 from veil.llm.vectors import near_vectors
 
-RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.net", "/en/x", "block"), ("org", "/fr/", "allow")]
+RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.net", "/en/x", "block"), ("org", "/fr/", "allow"), ("org", "", "block")]
 
 
 def test_longest_rule_wins(spark):

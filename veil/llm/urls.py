@@ -81,7 +81,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     addresses = judged.select("host", "path").distinct().withColumn("key", host_key(F.col("host")))
     under = enclosing(addresses, book.select(F.col("outer").alias("key")))
     under = under.select("host", "path", F.posexplode("rules").alias("depth", "outer")).withColumn("key", F.concat("outer", "path"))
-    fits = enclosing(under, book).withColumn("own", F.filter("rules", lambda r: F.length(r) > F.length("outer"))).where("size(own) > 0")
+    fits = enclosing(under, book).withColumn("own", F.filter("rules", lambda r: F.length(r) >= F.length("outer"))).where("size(own) > 0")
     best = fits.groupBy("host", "path").agg(F.max(F.struct("depth", F.element_at("own", -1).alias("key"))).alias("best"))
     verdicts = best.select("host", "path", F.col("best.key").alias("key")).join(book.select("key", "rule", "verdict"), "key").drop("key")
     return judged.join(verdicts, ["host", "path"], "left").withColumn("verdict", F.coalesce("verdict", F.lit(default)))
