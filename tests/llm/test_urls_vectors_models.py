@@ -6,7 +6,7 @@ import numpy as np
 
 from veil.llm.components import components
 from veil.llm.quality import score_quality
-from veil.llm.toxicity import score_toxicity
+from veil.llm.toxicity import score_toxicity, telling_marks
 from veil.llm.urls import judge_urls
 from veil.llm.vectors import near_vectors
 
@@ -62,6 +62,13 @@ def test_held_out_documents_are_classified(spark):
     assert sum((r.score >= 0.7) == bool(truth[r.doc_id].good) for r in held) >= 0.95 * len(held)
 
 
+def test_marks_spread_over_tasks_are_counted(spark):
+    rows = [(f"vile other{i}" if i < 4 else f"plain other{i}", int(i < 4)) for i in range(8)]
+    one_each = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "text string, toxic int")
+    found = telling_marks(one_each, ["toxic"], 50)
+    assert {"vile", "plain"} <= set(found) and "other1" not in found
+
+
 def test_without_labels_scores_are_constant(spark):
     docs = labelled(spark)
     assert score_quality(docs, docs.limit(0), "good").select("score").distinct().count() == 1

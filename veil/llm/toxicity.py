@@ -51,7 +51,7 @@ def place_finder(vocabulary: list[str]) -> Callable[[str | None], list[int]]:
 def telling_marks(sample: DataFrame, categories: list[str], most: int) -> list[str]:
     """The ``most`` marks per category whose share differs most between its documents and the others.
 
-    Documents are counted per task first; a mark that only one document of a task has is not sent on.
+    A mark that only one document has tells nothing about others and is left out.
     """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -64,12 +64,12 @@ def telling_marks(sample: DataFrame, categories: list[str], most: int) -> list[s
                 for flag, counter in zip(flags, by):
                     if flag:
                         counter.update(found)
-        seen = [m for m, n in total.items() if n > 1]
+        seen = list(total)
         if seen:
             yield pd.DataFrame({"mark": seen, "n": [total[m] for m in seen]} | {f"c{i}": [c[m] for m in seen] for i, c in enumerate(by)})
 
     schema = ", ".join(["mark string", "n long", *(f"c{i} long" for i in range(len(categories)))])
-    counts = sample.mapInPandas(count, schema).groupBy("mark").agg(F.sum("n").alias("n"), *[F.sum(f"c{i}").alias(f"c{i}") for i in range(len(categories))]).checkpoint()
+    counts = sample.mapInPandas(count, schema).groupBy("mark").agg(F.sum("n").alias("n"), *[F.sum(f"c{i}").alias(f"c{i}") for i in range(len(categories))]).where("n > 1").checkpoint()
     rows, *positive = sample.agg(F.count("*"), *[F.sum(c) for c in categories]).first()
     found: set[str] = set()
     for i, ones in enumerate(positive):
