@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from veil.llm.backoff import score_backoff
 from veil.llm.containment import find_contained
 from veil.llm.jaccard import similar_documents
+from veil.llm.languages import fit, tell_languages
 from veil.llm.mixing import mix
 from veil.llm.pseudonyms import pseudonymise
 from veil.llm.quality import score_quality
@@ -108,3 +109,11 @@ def backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(10)) == 0
     return score_backoff(docs.withColumn("held_out", F.coalesce(held_out, F.lit(True))))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document and its share of the text, learnt from three quarters of the documents."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    part = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4))
+    told = tell_languages(docs, fit(docs.where(part != 2)))
+    return told.select("doc_id", F.coalesce(part == 2, F.lit(False)).alias("held_out"), "lang_pred", "score", "lang_shares")
