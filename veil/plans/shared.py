@@ -9,8 +9,10 @@ the answers do not change when a column's automatic grade drifts with scale.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from veil.operators import guard
+from veil.operators.joined import Link, aggregate_people
 from veil.plans.payroll import _compare_sql, _corr_sql
 from veil.sources.tables import read_table
 
@@ -32,6 +34,14 @@ LINEITEM_POLICY = guard.Policy.of(
         ("l_linestatus", "string", "quasi"),
     ]
 )
+REVENUE_POLICY = guard.Policy.of(
+    [
+        ("l_extendedprice", "number", "sensitive"),
+        ("l_discount", "number", "quasi"),
+        ("n_name", "string", "quasi"),
+        ("c_mktsegment", "string", "quasi"),
+    ]
+)
 EVENTS_POLICY = guard.Policy.of(
     [
         ("event_id", "number", "identifier"),
@@ -125,3 +135,27 @@ EVENTS_AVG_VALUE_BY_TYPE_DISTINCT_USERS_SQL = (
     "SELECT event_type, avg(value) AS value, count(*) AS n, count(DISTINCT user_id) AS users"
     " FROM events GROUP BY 1 HAVING count(DISTINCT user_id) >= 5 AND count(value) >= 5"
 )
+
+
+def guarded_revenue_by_nation_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per nation and market segment of the customers, released with at least 5 customers behind it."""
+    revenue = F.col("l_extendedprice") * (1 - F.col("l_discount"))
+    links = [
+        Link(read_table(spark, folder, "orders"), "l_orderkey", "o_orderkey", ("o_custkey",)),
+        Link(read_table(spark, folder, "customer"), "o_custkey", "c_custkey", ("c_nationkey", "c_mktsegment")),
+        Link(read_table(spark, folder, "nation"), "c_nationkey", "n_nationkey", ("n_name",), optional=True),
+    ]
+    found = aggregate_people(
+        read_table(spark, folder, "lineitem"), links, "o_custkey", "sum", revenue, ["n_name", "c_mktsegment"],
+        policy=REVENUE_POLICY, measured=("l_extendedprice", "l_discount"), observe=False,
+    )
+    return found.rows.withColumnsRenamed({"n_name": "nation", "c_mktsegment": "segment", "people": "customers"})
+
+
+GUARDED_REVENUE_BY_NATION_SEGMENT_SQL = """
+SELECT n_name AS nation, c_mktsegment AS segment, sum(l_extendedprice * (1 - l_discount)) AS value,
+       count(DISTINCT c_custkey) FILTER (WHERE l_extendedprice * (1 - l_discount) IS NOT NULL) AS customers, count(*) AS n
+FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey
+LEFT JOIN (SELECT DISTINCT ON (n_nationkey) * FROM nation) ON c_nationkey = n_nationkey
+GROUP BY 1, 2 HAVING customers >= 5
+"""

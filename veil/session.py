@@ -9,6 +9,7 @@ and only filled in when it is unset (as in local tests).
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -63,3 +64,15 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run of a job."""
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def home_path(spark: SparkSession, name: str, source: str = "") -> str:
+    """The folder below the shared one in which a job finds what its earlier runs stored; each ``source`` has its own."""
+    mark = hashlib.sha256(source.encode()).hexdigest()[:12] if source else "all"
+    return os.path.join(ensure_checkpoint_dir(spark), "veil-home", name, mark)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever file system the path names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
