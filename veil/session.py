@@ -33,6 +33,7 @@ def build_session(master: str = "local[*]", partitions: int = 8, app: str = "vei
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")  # of a repeated name the last value counts
         .config("spark.driver.memory", "16g")
     )
     spark = builder.getOrCreate()
