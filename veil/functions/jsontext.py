@@ -9,11 +9,14 @@ step inside the tasks.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from veil.functions.textparse import object_fields
+
 PAYLOAD_SCHEMA = T.StructType([T.StructField("cells", T.LongType()), T.StructField("bytes", T.LongType())])
 _DECODER = json.JSONDecoder()
 
@@ -67,3 +70,48 @@ def indent_json(compact: pd.Series) -> pd.Series:
     return pd.Series(
         [None if c is None else json.dumps(json.loads(c), indent=2, ensure_ascii=False) for c in compact], dtype=object
     )
+
+
+#: Rows of a released answer: the place of each in its list, from 1, and its fields as text.
+ROWS_TYPE = T.ArrayType(T.StructType([T.StructField("place", T.IntegerType()), T.StructField("fields", T.MapType(T.StringType(), T.StringType()))]))
+_GAP = re.compile(r"[ \t\r\n,]*")
+
+
+def listed_objects(text: str, start: int) -> list[tuple[int, dict[str, str | None]]]:
+    """Place and fields of each object in the JSON list that begins at ``start``; nothing if there is no list."""
+    try:
+        value, end = _DECODER.raw_decode(text, start)
+    except ValueError:
+        return []
+    if not isinstance(value, list):
+        return []
+    at, found = _GAP.match(text, start + 1).end(), []
+    for place in range(1, len(value) + 1):
+        item, end = _DECODER.raw_decode(text, at)
+        if isinstance(item, dict):
+            found.append((place, object_fields(text[at:end])))
+        at = _GAP.match(text, end).end()
+    return found
+
+
+@F.pandas_udf(ROWS_TYPE)
+def rows_after_summary(texts: pd.Series) -> pd.Series:
+    """Rows in the list after the first blank line of each text."""
+    found = []
+    for text in texts:
+        cut = text.find("\n\n") if text is not None else -1
+        start = len(text) - len(text[cut + 2 :].lstrip()) if cut >= 0 else 0
+        found.append([{"place": p, "fields": f} for p, f in listed_objects(text, start)] if cut >= 0 else [])
+    return pd.Series(found, dtype=object)
+
+
+@F.pandas_udf(ROWS_TYPE)
+def rows_of_list(texts: pd.Series) -> pd.Series:
+    """Rows in each text that is a JSON list; null texts have none."""
+    return pd.Series([[{"place": p, "fields": f} for p, f in listed_objects(t, _GAP.match(t).end())] if t else [] for t in texts], dtype=object)
+
+
+@F.pandas_udf(T.StringType())
+def field_text(texts: pd.Series, names: pd.Series) -> pd.Series:
+    """The named field of each text, which must be a JSON object, as it is written there."""
+    return pd.Series([object_fields(t).get(n) for t, n in zip(texts, names)], dtype=object)
