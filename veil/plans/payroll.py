@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from veil.operators import guard
+from veil.operators.private import private_totals
 from veil.sources.tables import read_table
 
 # Tiers of the payroll columns as the guard enforces them on fixed questions.
@@ -343,3 +344,14 @@ def pay_gap_by_gender_within_level(spark: SparkSession, folder: str) -> DataFram
 
 
 PAY_GAP_BY_GENDER_WITHIN_LEVEL_SQL = _compare_sql("base_salary", "gender", "F", "M", "level")
+
+
+#: Values of the payroll's level and gender columns for which totals are published, and the most that one salary counts.
+PUBLISHED_GROUPS = {"level": ("IC1", "IC2", "IC3", "IC4", "IC5", "M1", "M2", "M3"), "gender": ("F", "M", "Non-binary", "Undisclosed")}
+SALARY_LIMIT = 500_000
+
+
+def private_pay_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Head count and total pay per level and gender with differential privacy, epsilon 1 in total."""
+    totals = private_totals(payroll(spark, folder), "employee_id", PUBLISHED_GROUPS, "base_salary", SALARY_LIMIT, epsilon=1.0)
+    return totals.withColumnsRenamed({"people": "headcount", "total": "total_pay"})

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from veil.operators import guard
 from veil.operators.joined import Link, aggregate_people
+from veil.operators.quantiles import exact_quantiles
 from veil.plans.payroll import _compare_sql, _corr_sql
 from veil.sources.tables import read_table
 
@@ -159,3 +160,19 @@ FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey
 LEFT JOIN (SELECT DISTINCT ON (n_nationkey) * FROM nation) ON c_nationkey = n_nationkey
 GROUP BY 1, 2 HAVING customers >= 5
 """
+
+
+LINEITEM_MEASURES = ("l_quantity", "l_extendedprice", "l_discount", "l_tax")
+
+
+def lineitem_measure_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact quartiles of each line item measure per return flag, over at least 5 values."""
+    found = exact_quantiles(read_table(spark, folder, "lineitem"), ["l_returnflag"], LINEITEM_MEASURES, {"p25": 0.25, "median": 0.5, "p75": 0.75})
+    return found.where(F.col("n") >= guard.K_ANON)
+
+
+LINEITEM_MEASURE_QUARTILES_SQL = " UNION ALL ".join(
+    f"SELECT l_returnflag, '{m}' AS measure, count({m}) AS n, quantile_cont({m}, 0.25) AS p25, quantile_cont({m}, 0.5) AS median, quantile_cont({m}, 0.75) AS p75"
+    f" FROM lineitem WHERE NOT isnan({m}) GROUP BY 1 HAVING count({m}) >= 5"
+    for m in LINEITEM_MEASURES
+)
