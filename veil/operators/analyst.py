@@ -46,7 +46,8 @@ class Answer:
     cells_released: int = 0
 
 
-def _new_id() -> int:
+def new_id() -> int:
+    """An id that no other session or entry has."""
     return uuid.uuid4().int >> 65
 
 
@@ -75,7 +76,7 @@ class AnalystSession:
     def __init__(self, dataset: Dataset, home: str, session_id: int | None = None, budget: int = BUDGET_CELLS):
         self.dataset, self.home, self.budget = dataset, home, budget
         self.spark = dataset.df.sparkSession
-        self.session_id = _new_id() if session_id is None else session_id
+        self.session_id = new_id() if session_id is None else session_id
         self.totals = dict.fromkeys(TOTALS, 0)
         self.seq = 0
         if session_id is None:
@@ -144,7 +145,7 @@ class AnalystSession:
     def _record(self, answer: Answer, size: int, arguments: dict[str, object]) -> None:
         at = _now()
         entry = (
-            _new_id(), self.session_id, answer.seq, at, at, answer.tool, answer.verdict, answer.text.partition("\n")[0], answer.cells_released, size,
+            new_id(), self.session_id, answer.seq, at, at, answer.tool, answer.verdict, answer.text.partition("\n")[0], answer.cells_released, size,
             answer.groups_suppressed, json.dumps(arguments, separators=(",", ":"), ensure_ascii=False, default=str), answer.text,
         )
         self.spark.createDataFrame([entry], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.home}/ledger")

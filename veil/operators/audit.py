@@ -91,22 +91,17 @@ def differencing(ledger: DataFrame, table: DataFrame, k: int = K_ANON) -> DataFr
         F.col("entry_id").alias("entry_b"),
         set_key(F.col("prev_filters")).alias("key_a"),
         set_key(F.col("filters")).alias("key_b"),
-        set_key(F.concat("prev_filters", "filters")).alias("key_ab"),
-        F.concat("prev_filters", "filters").alias("filters_ab"),
+        F.concat("prev_filters", "filters").alias("filters"),
     )
-    pairs = kept(pairs)
-    sets = calls.select(set_key(F.col("filters")).alias("set_key"), "filters").unionByName(
-        pairs.select(F.col("key_ab").alias("set_key"), F.col("filters_ab").alias("filters"))
-    )
-    sizes = kept(cohort_sizes(table, sets))
+    sizes = kept(cohort_sizes(table, calls.select(set_key(F.col("filters")).alias("set_key"), "filters")))
     sa = sizes.select(F.col("set_key").alias("key_a"), F.col("n").alias("n_a"))
     sb = sizes.select(F.col("set_key").alias("key_b"), F.col("n").alias("n_b"))
-    sab = sizes.select(F.col("set_key").alias("key_ab"), F.col("n").alias("n_ab"))
-    out = pairs.join(sa, "key_a").join(sb, "key_b").join(sab, "key_ab")
-    n_diff = (F.col("n_a") + F.col("n_b") - 2 * F.col("n_ab")).cast("bigint")
-    return out.select("session_id", "entry_a", "entry_b", "n_a", "n_b", n_diff.alias("n_diff")).where(
-        (F.col("n_diff") > 0) & (F.col("n_diff") < k)
-    )
+    # Cohorts that differ by fewer than k rows have sizes that do; only those need to be laid over each other.
+    near = pairs.where("key_a <> key_b").join(sa, "key_a").join(sb, "key_b").where((F.abs(F.col("n_a") - F.col("n_b")) < k) & (F.col("n_a") + F.col("n_b") > 0))
+    near = kept(near.withColumn("set_key", set_key(F.col("filters"))))
+    both = near.join(cohort_sizes(table, near.select("set_key", "filters")), "set_key")
+    n_diff = (F.col("n_a") + F.col("n_b") - 2 * F.col("n")).cast("bigint")
+    return both.select("session_id", "entry_a", "entry_b", "n_a", "n_b", n_diff.alias("n_diff")).where((F.col("n_diff") > 0) & (F.col("n_diff") < k))
 
 
 def band_squeeze(ledger: DataFrame, table: DataFrame, measures, k: int = K_ANON, margin: int = 2 * K_ANON) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 CHART_KINDS = ("bar", "line", "area", "dot", "histogram")
 
@@ -15,13 +16,14 @@ CHART_KINDS = ("bar", "line", "area", "dot", "histogram")
 def chart_frame(rows: DataFrame, x: str, y: str, series: str | None = None, kind: str = "bar") -> DataFrame:
     """x, y, series, kind; rows whose y is not a finite number are dropped.
 
-    For bars x is text; for other kinds x stays a number when it parses as one.
+    For bars x is text; for other kinds a column of numbers stays one.
     """
     if kind not in CHART_KINDS:
         raise ValueError(f"kind must be one of {CHART_KINDS}")
     yv = F.col(y).try_cast("double")
     finite = yv.isNotNull() & ~F.isnan(yv) & (F.abs(yv) != F.lit(float("inf")))
-    xv = F.col(x).cast("string")
+    numbers = kind != "bar" and isinstance(rows.select(x).schema[0].dataType, NumericType)
+    xv = F.col(x).cast("double" if numbers else "string")
     s = F.col(series).cast("string") if series else F.lit(None).cast("string")
     return rows.where(finite).select(xv.alias("x"), yv.alias("y"), s.alias("series"), F.lit(kind).alias("kind"))
 

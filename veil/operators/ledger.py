@@ -143,12 +143,12 @@ def budget_gate(requests: DataFrame, ledger: DataFrame, budget: int = BUDGET_CEL
 def write_audit_table(ledger: DataFrame, path: str) -> None:
     """Deduplicated ledger, partitioned by session and sorted by call order within files.
 
-    The write replaces the partitions it produces, so re-running after a stop
-    yields the same table with no duplicates.
+    The write replaces the partitions it produces, so a further run on the same
+    table adds no duplicates. A session with very many calls spans several tasks and files.
     """
     (
         dedupe_entries(ledger)
-        .repartition("session_id")
+        .repartitionByRange("session_id", "seq", "entry_id")
         .sortWithinPartitions("session_id", "seq", "entry_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
