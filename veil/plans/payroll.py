@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from veil.operators import guard
 from veil.operators.private import private_totals
+from veil.operators.publish import grouping_risks, headcount_table, pay_bands
 from veil.sources.tables import read_table
 
 # Tiers of the payroll columns as the guard enforces them on fixed questions.
@@ -355,3 +356,18 @@ def private_pay_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Head count and total pay per level and gender with differential privacy, epsilon 1 in total."""
     totals = private_totals(payroll(spark, folder), "employee_id", PUBLISHED_GROUPS, "base_salary", SALARY_LIMIT, epsilon=1.0)
     return totals.withColumnsRenamed({"people": "headcount", "total": "total_pay"})
+
+
+def publish_headcount_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Head counts per department and level with totals from which no thin count follows."""
+    return headcount_table(payroll(spark, folder), "department", "level")
+
+
+def grouping_risk_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups and rows that k would hide, for every combination of the columns one may group by."""
+    return grouping_risks(payroll(spark, folder), ["department", "level", "region", "gender", "tenure_years"])
+
+
+def publish_pay_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Pay bands per department and level that count everyone and hide the lowest and highest pay."""
+    return pay_bands(payroll(spark, folder), ["department", "level"], "base_salary", 10_000)
