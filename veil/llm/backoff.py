@@ -45,7 +45,7 @@ def unpack(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1).T).view(kind).ravel() if data else np.empty(0, kind)
 
 
-def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def encode(frames: Iterator[pd.DataFrame], slice_size: int) -> Iterator[pd.DataFrame]:
     """Slices of documents as numbers: the distinct words, and every token's place among them."""
     rows, held, parts, tokens, made = [], [], [], 0, 0
 
@@ -61,7 +61,7 @@ def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             held.append(bool(out))
             parts.append(np.concatenate([[START], hashes_of(words_of(text)) | np.uint64(4), [END]]).astype(np.uint64))
             tokens += len(parts[-1])
-            if tokens >= SLICE:
+            if tokens >= slice_size:
                 yield coded()
                 rows, held, parts, tokens, made = [], [], [], 0, made + 1
     if rows:
@@ -108,8 +108,20 @@ def ask(name: int, kind: str, keys: np.ndarray, values: np.ndarray, parts: int)
     )
 
 
+def weights(seen: np.ndarray, left: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """What the counts after a context are divided by, and the factor of the words not seen after it.
+
+    ``seen`` and ``left`` are the context's count before and after discounts, ``shares`` the probability that the words seen after it have alone.
+    """
+    whole = np.where(seen - left > 1e-9 * seen, seen, seen + 1)
+    return np.stack([whole, np.where(seen > 0, (1 - left / whole) / np.maximum(1 - shares, 1e-300), 1.0)])
+
+
 def answer(rows: pd.DataFrame) -> pd.DataFrame:
-    """Add up the values of equal keys of all slices; ``own`` marks one holder of each key that has a count."""
+    """Add up the values of equal keys of all slices; ``own`` marks one holder of each pair that has a count.
+
+    Contexts are answered with their :func:`weights`.
+    """
     steps = [unpack(k, np.uint64) for k in rows["key"]]
     keys = np.concatenate([np.cumsum(k, dtype=np.uint64) for k in steps])
     width = 3 if rows["kind"].iloc[0] == CONTEXTS else 1
@@ -121,23 +133,26 @@ def answer(rows: pd.DataFrame) -> pd.DataFrame:
     own[held[np.unique(at[held], return_index=True)[1]]] = True
     counts = sums[0][sums[0] > 0]
     tally = [float((counts == r).sum()) for r in range(1, TRUSTED + 2)] + [float(len(counts)), float(counts.sum())]
+    kind = rows["kind"].iloc[0]
+    sums = weights(*sums) if kind == CONTEXTS else sums
     ends = np.cumsum([len(k) for k in steps])
     spans = list(zip([0, *ends[:-1]], ends))
     return rows[["kind", "part", "slice"]].assign(
         total=[pack(sums[:, at[i:j]].ravel()) for i, j in spans],
-        own=[pack(own[i:j]) for i, j in spans],
+        own=[pack(own[i:j]) if kind == PAIRS else b"" for i, j in spans],
         tally=[tally] + [[0.0] * len(tally)] * (len(rows) - 1),
     )
 
 
 def answered(rows: pd.DataFrame, kind: str, keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Totals (a row for each column of values) and ownership in the order of ``keys``."""
+    """Totals or weights (a row for each column of values) and, for pairs, ownership in the order of ``keys``."""
     rows = rows[rows["kind"] == kind].sort_values("part")
     order, _ = dealt(keys, parts)
-    width = 3 if kind == CONTEXTS else 1
-    total, own = np.empty((width, len(keys))), np.empty(len(keys), bool)
+    width = 2 if kind == CONTEXTS else 1
+    total, own = np.empty((width, len(keys))), np.zeros(len(keys), bool)
     total[:, order] = np.concatenate([unpack(t, np.float64).reshape(width, -1) for t in rows["total"]], 1)
-    own[order] = np.concatenate([unpack(o, np.bool_) for o in rows["own"]])
+    if kind == PAIRS:
+        own[order] = np.concatenate([unpack(o, np.bool_) for o in rows["own"]])
     return total, own
 
 
@@ -166,7 +181,7 @@ def word_shares(counts: np.ndarray, tally: np.ndarray) -> np.ndarray:
     return np.where(counts > 0, seen, free) / max(whole, 1.0)
 
 
-def score_backoff(docs: DataFrame) -> DataFrame:
+def score_backoff(docs: DataFrame, slice_size: int = SLICE) -> DataFrame:
     """Score the whole text of every row of ``docs`` (``doc_id``, ``text``, boolean ``held_out``).
 
     The model learns from the rows that are not held out. Tokens are the words between ASCII
@@ -182,7 +197,7 @@ def score_backoff(docs: DataFrame) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    slices = kept("slices", docs.select(F.col("doc_id").cast("long"), "held_out", "text").mapInPandas(encode, CODED))
+    slices = kept("slices", docs.select(F.col("doc_id").cast("long"), "held_out", "text").mapInPandas(lambda frames: encode(frames, slice_size), CODED))
     parts = max(1, slices.count())
 
     def ask_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -219,9 +234,7 @@ def score_backoff(docs: DataFrame) -> DataFrame:
         count = answered(answers, WORDS, s.word, parts)[0][0]
         share = word_shares(count, tallies[WORDS])
         total = answered(answers, PAIRS, s.pair_keys(), parts)[0][0]
-        seen, left, shares = answered(answers, CONTEXTS, s.word, parts)[0]
-        whole = np.where(seen - left > 1e-9 * seen, seen, seen + 1)
-        backoff = np.where(seen > 0, (1 - left / whole) / np.maximum(1 - shares, 1e-300), 1.0)
+        whole, backoff = answered(answers, CONTEXTS, s.word, parts)[0]
         pair = np.where(total > 0, discounted(total, pair_kept) / whole[s.pair_before], backoff[s.pair_before] * share[s.pair_now])
         base = np.log10((count + 0.1) / (learnt + 0.1 * (distinct + 1)))
         docs_here = len(row.size)
