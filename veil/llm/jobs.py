@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from veil.llm.secrets import scan_secrets
 from veil.llm.toxicity import score_toxicity
 from veil.llm.urls import judge_urls
 from veil.llm.vectors import near_vectors
+from veil.session import home_path, path_exists
 from veil.sources.tables import read_table
 
 #: Host and path rules of the crawl: host, path, verdict.
@@ -73,9 +76,19 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", F.coalesce(part == 2, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
+def secret_key(spark: SparkSession) -> str:
+    """The key of the session's setting, or else a random one that is made once and kept in the shared folder."""
+    if key := spark.conf.get(PSEUDONYM_KEY, None):
+        return key
+    path = home_path(spark, "pseudonym-key")
+    if not path_exists(spark, path):
+        spark.createDataFrame([(token_hex(32),)], "key string").coalesce(1).write.mode("ignore").text(path)
+    return spark.read.text(path).first()[0]
+
+
 def keyed_pseudonyms(docs: DataFrame) -> DataFrame:
-    """Documents with pseudonyms under the session's key."""
-    return pseudonymise(docs, docs.sparkSession.conf.get(PSEUDONYM_KEY, "trial key"))
+    """Documents with pseudonyms under the secret key."""
+    return pseudonymise(docs, secret_key(docs.sparkSession))
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,7 +24,11 @@ def share_budget(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str,
 
     ``weights`` gives, by level, the weight of a branch among its siblings; 1 where it is
     silent. No branch gets more than its capacity, and ``total`` is used up unless all are full.
+    Leaves below a branch of weight 0 are left out.
     """
+    for level in levels:
+        if none := [name for name, weight in weights.get(level, {}).items() if not weight]:
+            leaves = leaves.where(~F.col(level).isin(*none))
     given = leaves.agg(F.least(F.lit(float(total)), F.sum("capacity")).alias("budget"))
     nodes = None
     for k, level in enumerate(levels):
@@ -55,11 +59,13 @@ def mix(docs: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[st
     budget (words between blanks), by default as many as there are; no document is read more
     than ``most_epochs`` times. The document in which a leaf's budget ends is read whole, so a leaf
     with a budget is never empty and exceeds it by less than one document. A null level is the
-    branch ``unknown``. Texts without words
-    and documents beyond the budget are not returned; repeated rows are chosen each by itself.
+    branch ``unknown``; a branch of weight 0 is not read at all. Texts without words and documents
+    beyond the budget are not returned; repeated rows are chosen each by itself.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    branch = [F.coalesce(F.col(c).cast("string"), F.lit("unknown")).alias(c) for c in levels]
+    names = {f"level_{i}": c for i, c in enumerate(levels)}
+    levels, weights = [*names], {own: weights.get(c, {}) for own, c in names.items()}
+    branch = [F.coalesce(F.col(c).cast("string"), F.lit("unknown")).alias(own) for own, c in names.items()]
     words = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[ \t-\r]+"), "")).cast("long")
     rows = docs.select("doc_id", *branch, words.alias("n_tokens")).where("n_tokens > 0").checkpoint()
     sizes = rows.groupBy(*levels).agg(F.sum("n_tokens").cast("double").alias("size")).withColumn("capacity", F.col("size") * most_epochs)
@@ -80,4 +86,4 @@ def mix(docs: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[st
     inside = Window.partitionBy(*levels, "block").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     at_cut = placed.where(cut).withColumn("more", F.col("before") + F.sum("n_tokens").over(inside) - F.col("n_tokens") < F.col("rest"))
     chosen = placed.where(f"not ({cut})").withColumn("more", F.expr("before + in_block <= rest")).unionByName(at_cut)
-    return chosen.withColumn("epochs", F.col("full") + F.col("more").cast("long")).where("epochs > 0").select("doc_id", *levels, "n_tokens", "epochs")
+    return chosen.withColumn("epochs", F.col("full") + F.col("more").cast("long")).where("epochs > 0").select("doc_id", *levels, "n_tokens", "epochs").withColumnsRenamed(names)

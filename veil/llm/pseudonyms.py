@@ -2,7 +2,8 @@
 
 A value is permuted by a Feistel network whose rounds are keyed hashes: equal values get
 equal pseudonyms in every document, different ones stay different, and a pseudonym is
-again a value of its format (a card number passes its checksum, a date exists).
+again a value of its format (a card number passes its checksum, a date exists). A date with
+slashes is read with the day first and, where there is no such date, with the month first.
 """
 
 from __future__ import annotations
@@ -14,10 +15,12 @@ ROUNDS = 8
 
 #: What is looked for, in this order where two could start at one place.
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+)+"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
+PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+#: Country codes of telephone numbers: those of one digit, of two, and the rest, which have three.
+COUNTRY = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 DATE = r"(?<![\d-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d-])"
-CARD = r"(?<![\d-])(?:\d{13,19}|\d{4} \d{4} \d{4} \d{4}|\d{4}-\d{4}-\d{4}-\d{4})(?![\d-])"
+CARD = r"(?<![\d-])(?:\d{13,19}|\d{4} \d{4} \d{4} \d{4}|\d{4}-\d{4}-\d{4}-\d{4}|\d{4} \d{6} \d{5})(?![\d-])"
 VALUE = "|".join((EMAIL, PHONE, ADDRESS, DATE, CARD))
 
 #: The Gregorian calendar repeats after 146,097 days, which is 189 x 773.
@@ -76,7 +79,8 @@ def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one matched value; a value that does not pass the check of its format stays."""
     digits = F.regexp_replace(value, "[^0-9]", "")
 
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])|^\+", 0)
+    # The country code stays, so a number has one pseudonym however its digits are grouped.
+    country = F.regexp_extract(value, COUNTRY, 0)
     local = F.substr(value, F.length(country) + 1)
     phone = F.concat(country, in_layout(local, permute_digits(F.regexp_replace(local, "[^0-9]", ""), key)))
 
@@ -93,15 +97,15 @@ def pseudonym(value: Column, key: Column) -> Column:
         day = F.datediff(F.try_to_date(value, layout), F.lit(FIRST_DAY).cast("date"))
         pair = permute(F.floor(day / DAY_PARTS[1]), day % DAY_PARTS[1], tuple(map(F.lit, DAY_PARTS)), key)
         moved = F.transform(F.array(pair), lambda p: F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (p["l"] * DAY_PARTS[1] + p["r"]).cast("int")), layout))[0]
-        return F.when(day.between(0, DAY_PARTS[0] * DAY_PARTS[1] - 1), moved).otherwise(value)
+        return F.when(F.coalesce(day.between(0, DAY_PARTS[0] * DAY_PARTS[1] - 1), F.lit(False)), moved).otherwise(value)
 
     email = F.concat(F.lit("u"), F.substring(F.sha2(F.concat_ws(":", key, F.lower(value)), 256), 1, 12), F.lit("@"), F.substring_index(value, "@", -1))
     return (
         F.when(F.contains(value, F.lit("@")), email)
-        .when(F.startswith(value, F.lit("+")), phone)
+        .when(value.rlike(r"^[+(]"), phone)
         .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), dated("yyyy-MM-dd"))
         .when(value.rlike(r"^\d\d\.\d\d\.\d{4}$"), dated("dd.MM.yyyy"))
-        .when(value.rlike(r"^\d\d/\d\d/\d{4}$"), dated("dd/MM/yyyy"))
+        .when(value.rlike(r"^\d\d/\d\d/\d{4}$"), F.when(F.try_to_date(value, "dd/MM/yyyy").isNotNull(), dated("dd/MM/yyyy")).otherwise(dated("MM/dd/yyyy")))
         .when(F.contains(value, F.lit(".")), address)
         .otherwise(card)
     )
