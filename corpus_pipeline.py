@@ -38,8 +38,9 @@ def with_pseudonyms(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents to read for training and how often."""
-    return jobs.mixture_of(docs)
+    """The documents to read for training, whole, with their number of tokens and how often each is read."""
+    chosen = jobs.mixture_of(docs).select("doc_id", "n_tokens", "epochs").dropDuplicates(["doc_id"])
+    return docs.join(chosen, "doc_id")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
