@@ -67,13 +67,29 @@ def work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def home_path(spark: SparkSession, name: str, source: str = "") -> str:
-    """The folder below the shared one in which a job finds what its earlier runs stored; each ``source`` has its own."""
-    mark = hashlib.sha256(source.encode()).hexdigest()[:12] if source else "all"
+def home_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """The folder below the shared one in which a job finds what its earlier runs stored.
+
+    Each ``source``, the path of a table, has its own. A table that gets further files stays the
+    same one; if its files were replaced, it is another, and the job starts afresh.
+    """
+    mark = hashlib.sha256(f"{source}:{_oldest_file(spark, source)}".encode()).hexdigest()[:12] if source else "all"
     return os.path.join(ensure_checkpoint_dir(spark), "veil-home", name, mark)
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _oldest_file(spark: SparkSession, path: str) -> tuple[int, str, int]:
+    """Time, name and size of the oldest file of a table."""
+    hpath, files = _hadoop_path(spark, path)
+    found = [(f.getModificationTime(), f.getPath().getName(), f.getLen()) for f in files.listStatus(hpath)]
+    return min([f for f in found if f[1][0] not in "._"], default=(0, "", 0))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, in whatever file system the path names."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    hpath, files = _hadoop_path(spark, path)
+    return files.exists(hpath)
