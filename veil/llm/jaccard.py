@@ -7,8 +7,9 @@ Each document takes the ``m`` at which its lookups and the expected verification
 and a pair is verified when it shares that many.
 
 Copies are folded into one row before the join. Then every document is compared with the
-most typical one of each of its lists, which joins most groups of near copies at a cost
-linear in their size; only pairs that are still in different groups are joined after that.
+most typical one of each of its lists, and those that stay apart from it with the next one,
+which joins most groups of near copies at a cost linear in their size; only pairs that are
+still in different groups are joined after that.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ FREQUENT_IN_BATCH = 6
 #: Frequent shingles are in at least this share of all documents, which bounds their number
 #: by the mean size of a document divided by the share.
 FREQUENT_SHARE = 0.0001
+#: Documents are compared with typical ones again while this share of those compared finds a new link.
+JOINED_SHARE = 0.01
+#: Ids of documents to verify (8 bytes each) are broadcast up to this number; for more, texts are shuffled.
+BROADCAST_IDS = 2_000_000
 
 
 def frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,6 +67,10 @@ def parity(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount(shingles & 255, minlength=256) % 2 == 1).view(np.int64)
 
 
+#: What bounds the overlap of two sets without looking at them.
+ABOUT = ["n", "alone", "complete", *PARITY]
+
+
 def needed(n, percent: int):
     """The least overlap of a set of ``n`` with any set that is similar enough."""
     return (n * percent + 99) // 100
@@ -144,19 +153,49 @@ def _possible(percent: int) -> Column:
 
 
 def _enough(pairs: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs of ``a`` and ``b`` that share as many prefix shingles as ``a`` asks for."""
+    """Pairs of ``a`` and ``b`` that may be similar and share as many prefix shingles as ``a`` asks for."""
     keys = lambda m: F.transform(within(m, percent), lambda k: k["key"])
-    own = lists.select(F.col("doc").alias("a"), "m", keys(F.col("m")).alias("keys_a"))
-    other = lists.select(F.col("doc").alias("b"), *[keys(F.lit(m)).alias(f"keys_{m}") for m in LEVELS])
+    own = lists.select(F.col("doc").alias("a"), "m", *ABOUT, keys(F.col("m")).alias("keys_a"))
+    other = lists.select(F.col("doc").alias("b"), *_other(ABOUT), *[keys(F.lit(m)).alias(f"keys_{m}") for m in LEVELS])
     at_level = F.coalesce(*[F.when(F.col("m") == m, F.col(f"keys_{m}")) for m in LEVELS])
-    both = pairs.distinct().join(own, "a").join(other, "b")
+    both = pairs.distinct().join(own, "a").join(other, "b").where(_possible(percent))
     return both.where(F.size(F.array_intersect("keys_a", at_level)) >= F.col("m")).select("a", "b")
 
 
+def _other(columns: list[str]) -> list[Column]:
+    return [F.col(c).alias(f"other_{c}") for c in columns]
+
+
+def _grouped(docs: DataFrame, links: list[DataFrame]) -> DataFrame:
+    """``docs`` with the ``group`` that each ``doc`` has by the links found so far."""
+    groups = components(reduce(DataFrame.union, links)).toDF("doc", "group")
+    return docs.join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
+
+
+def links_to_typical(lists: DataFrame, docs: DataFrame, width: int, percent: int) -> list[DataFrame]:
+    """Links between documents and typical ones of their lists, at a cost linear in the length of the lists.
+
+    The typical document of a list is that with the fewest shingles of its own. Each round leaves out
+    the documents in its group, so that the next round compares the others with another one.
+    """
+    links, least = [], lists.count() * JOINED_SHARE
+    left = lists.select("doc", "alone", F.explode(looked_up(F.col("m"), percent)["key"]).alias("key"))
+    while True:
+        heads = left.groupBy("key").agg(F.min(F.struct("alone", "doc"))["doc"].alias("b"))
+        pairs = left.join(heads, "key").where("doc <> b").select(F.col("doc").alias("a"), "b")
+        links.append(verified(_enough(pairs, lists, percent), docs, width, percent).checkpoint())
+        if links[-1].select("a").distinct().count() <= least:
+            return links
+        known = _grouped(heads.withColumnRenamed("b", "doc"), links).select("key", F.col("group").alias("head_group"))
+        left = _grouped(left, links).join(known, "key").where("group <> head_group").select("doc", "alone", "key").checkpoint()
+
+
 def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose whole texts are similar enough."""
     pairs = pairs.checkpoint()
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
     texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").checkpoint()
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
 
@@ -188,24 +227,18 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     usable = sets.where("n > 0 and doc_id is not null")
     first = usable.groupBy("digest").agg(F.min(F.struct("doc_id", "n", "rare", "prefix", *PARITY)).alias("s"))
     lists = shared_prefixes(first.select(F.col("s.doc_id").alias("doc"), "s.n", "s.rare", "s.prefix", *[f"s.{c}" for c in PARITY]), percent).checkpoint()
-    about = ["doc", "n", "alone", "complete", *PARITY]
-    other = [F.col(c).alias("b" if c == "doc" else f"other_{c}") for c in about]
-    entries = lists.select(*about, "m", F.explode(F.array(*[F.struct(F.lit(m).alias("level"), looked_up(F.lit(m), percent).alias("keys")) for m in LEVELS])).alias("e"))
-    entries = entries.select(*about, "m", "e.level", F.explode("e.keys.key").alias("key"))
-
-    own = entries.where("level = m")
-    typical = F.min(F.struct(F.col("alone").alias("rank"), *other))
-    near = own.join(own.groupBy("key").agg(typical.alias("head")).select("key", "head.*"), "key").where((F.col("doc") != F.col("b")) & _possible(percent))
-    links = [verified(_enough(near.select(F.col("doc").alias("a"), "b"), lists, percent), docs, width, percent).checkpoint()]
-
-    grouped = entries.join(components(links[0]).toDF("doc", "group"), "doc", "left").withColumn("group", F.coalesce("group", "doc"))
-    several = grouped.groupBy("level", "key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("level", "key")
-    left = grouped.join(several, ["level", "key"]).checkpoint()
-    right = left.select("level", "key", *other, F.col("group").alias("other_group"))
-    apart = left.where("level = m").join(right, ["level", "key"]).where((F.col("doc") > F.col("b")) & (F.col("group") != F.col("other_group")) & _possible(percent))
+    links = links_to_typical(lists, docs, width, percent)
+
+    levels = F.array(*[F.struct(F.lit(m).alias("level"), looked_up(F.lit(m), percent).alias("keys")) for m in LEVELS])
+    entries = _grouped(lists, links).select("doc", "group", "m", *ABOUT, F.explode(levels).alias("e"))
+    entries = entries.select("doc", "group", "m", *ABOUT, "e.level", F.explode("e.keys.key").alias("key"))
+    several = entries.groupBy("level", "key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.col("level") == F.col("m")).alias("asked"))
+    left = entries.join(several.where("low < high and asked").select("level", "key"), ["level", "key"]).checkpoint()
+    right = left.select("level", "key", F.col("doc").alias("b"), *_other(["group", *ABOUT]))
+    apart = left.where("level = m").join(right, ["level", "key"]).where((F.col("group") != F.col("other_group")) & _possible(percent))
     links.append(verified(_enough(apart.select(F.col("doc").alias("a"), "b"), lists, percent), docs, width, percent))
 
     groups = components(reduce(DataFrame.union, links)).toDF("doc", "component")
-    named = first.select("digest", F.col("s.doc_id").alias("doc")).join(groups, "doc", "left").select("digest", F.coalesce("component", "doc").alias("component"))
+    named = usable.groupBy("digest").agg(F.min("doc_id").alias("doc")).join(groups, "doc", "left").select("digest", F.coalesce("component", "doc").alias("component"))
     own = sets.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.expr("n > 0 and doc_id is not null"), F.col("digest")).alias("digest"))
     return own.join(named, "digest", "left").select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
