@@ -38,3 +38,8 @@ def test_restarts_late_files_and_repeats(spark, sf001, tmp_path):
     assert_same(LS.read_calls_per_hour(spark, str(tmp_path / "calls")), sf001, ST.LEDGER_CALLS_PER_HOUR_STREAM_SQL)
     state = LS.latest(spark, str(tmp_path / "budget/updates"), ["session_id"])
     assert_same(state.select("session_id", "cells_released", "exhausted_seq", "budget_remaining"), sf001, ST.BUDGET_MONITOR_STREAM_SQL)
+
+
+def test_a_ledger_kept_as_a_folder_of_files_is_monitored(spark, sf001, tmp_path):
+    read_table(spark, sf001, "disclosure_ledger").repartition(3).write.parquet(f"{tmp_path}/disclosure_ledger.parquet")
+    assert_same(ST.budget_monitor_stream(spark, str(tmp_path)), sf001, ST.BUDGET_MONITOR_STREAM_SQL)
