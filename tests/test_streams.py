@@ -43,3 +43,11 @@ def test_restarts_late_files_and_repeats(spark, sf001, tmp_path):
 def test_a_ledger_kept_as_a_folder_of_files_is_monitored(spark, sf001, tmp_path):
     read_table(spark, sf001, "disclosure_ledger").repartition(3).write.parquet(f"{tmp_path}/disclosure_ledger.parquet")
     assert_same(ST.budget_monitor_stream(spark, str(tmp_path)), sf001, ST.BUDGET_MONITOR_STREAM_SQL)
+
+
+def test_a_ledger_from_many_files_is_stored_in_few(spark, sf001, tmp_path):
+    ledger = read_table(spark, sf001, "disclosure_ledger")
+    ledger.repartition(6).write.parquet(f"{tmp_path}/disclosure_ledger.parquet")
+    assert_same(ST.ingest_ledger_stream(spark, str(tmp_path), f"{tmp_path}/home"), sf001, ST.INGEST_LEDGER_STREAM_SQL)
+    files = len(list((tmp_path / "home/table").rglob("*.parquet")))
+    assert files < ledger.select("session_id").distinct().count() + 10
