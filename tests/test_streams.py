@@ -51,3 +51,8 @@ def test_a_ledger_from_many_files_is_stored_in_few(spark, sf001, tmp_path):
     assert_same(ST.ingest_ledger_stream(spark, str(tmp_path), f"{tmp_path}/home"), sf001, ST.INGEST_LEDGER_STREAM_SQL)
     files = len(list((tmp_path / "home/table").rglob("*.parquet")))
     assert files < ledger.select("session_id").distinct().count() + 10
+
+
+def test_calls_are_counted_in_a_ledger_kept_as_a_folder_of_files(spark, sf001, tmp_path):
+    read_table(spark, sf001, "disclosure_ledger").repartition(3).write.parquet(f"{tmp_path}/disclosure_ledger.parquet")
+    assert_same(ST.ledger_calls_per_hour_stream(spark, str(tmp_path)), sf001, ST.LEDGER_CALLS_PER_HOUR_STREAM_SQL)
