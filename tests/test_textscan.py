@@ -6,7 +6,7 @@ import pytest
 import regex
 
 from veil.functions.jsontext import compact_bytes, count_cells, payload_of
-from veil.operators.textscan import identifying_values, leak_scan
+from veil.operators.textscan import fitting, identifying_values, leak_scan
 from veil.plans import texts as TX
 
 WORDCH = regex.compile(r"[\p{L}\p{N}]")
@@ -93,3 +93,10 @@ def test_recount(spark, request, tables):
         if c != cells_rec or b != bytes_rec:
             want[entry] = (c, b)
     assert got == want
+
+
+def test_words_and_numbers_that_fit_no_value_are_dropped_early(spark):
+    """The names and ids are made up for the test."""
+    keys = lambda *k: spark.createDataFrame(k, "k1 string, k2 string")
+    found = fitting(keys(("e100200", ""), ("value", ""), ("12", "5"), ("anna", "lind"), ("olga", "berg")), keys(("e100999", ""), ("anna", "lind")))
+    assert {tuple(r) for r in found.collect()} == {("e100200", ""), ("anna", "lind"), ("olga", "berg")}
