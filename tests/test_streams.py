@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from veil.plans import streams as ST
-from veil.sources.tables import LEDGER_COLUMNS, read_table
+from veil.sources.tables import LEDGER_COLUMNS, read_table, stream_table
 from veil.streaming import ledger_streams as LS
 
 CASES = [
@@ -56,3 +56,12 @@ def test_a_ledger_from_many_files_is_stored_in_few(spark, sf001, tmp_path):
 def test_calls_are_counted_in_a_ledger_kept_as_a_folder_of_files(spark, sf001, tmp_path):
     read_table(spark, sf001, "disclosure_ledger").repartition(3).write.parquet(f"{tmp_path}/disclosure_ledger.parquet")
     assert_same(ST.ledger_calls_per_hour_stream(spark, str(tmp_path)), sf001, ST.LEDGER_CALLS_PER_HOUR_STREAM_SQL)
+
+
+def test_requests_kept_as_a_folder_of_files_are_streamed(spark, sf001, tmp_path):
+    requests = read_table(spark, sf001, "query_requests")
+    requests.repartition(3).write.parquet(f"{tmp_path}/query_requests.parquet")
+    stream = stream_table(spark, str(tmp_path), "query_requests").writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint")
+    stream.trigger(availableNow=True).start(f"{tmp_path}/seen", format="parquet").awaitTermination()
+    seen = spark.read.parquet(f"{tmp_path}/seen")
+    assert seen.count() == requests.count() and seen.exceptAll(requests).isEmpty()
