@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from tests.oracle import assert_same
+from veil.operators import cohorts
 from veil.plans import audits as A
 
 OPS = {"eq": operator.eq, "neq": operator.ne, "gt": operator.gt, "gte": operator.ge, "lt": operator.lt, "lte": operator.le}
@@ -104,3 +105,30 @@ CASES = [
 def test_grid_audits(spark, request, fn, sql, tables):
     folder = request.getfixturevalue(tables)
     assert_same(fn(spark, folder), folder, sql)
+
+
+def test_cohort_sizes_add_up_over_parts(spark, monkeypatch):
+    """Rows and filter sets are dealt into several parts; NULL meets no filter, and a set without filters holds everyone."""
+    monkeypatch.setattr(cohorts, "ROWS_AT_ONCE", 70)
+    monkeypatch.setattr(cohorts, "SETS_AT_ONCE", 3)
+    people = [(None if i % 7 == 0 else float(i), None if i % 5 == 0 else f"t{i % 3}") for i in range(300)]
+    asked = {
+        "all": [],
+        "range": [("pay", "gte", 10), ("pay", "lt", 250)],
+        "other": [("pay", "neq", 20), ("team", "neq", "t1")],
+        "both": [("team", "eq", "t2"), ("pay", "gt", 100)],
+        "text order": [("team", "lte", "t1")],
+        "contradiction": [("team", "eq", "t1"), ("team", "eq", "t2")],
+        "unknown column": [("rank", "eq", 1)],
+        "text as number": [("team", "neq", 1)],
+    }
+    struct = lambda c, op, v: (c, op, "string", None, v) if isinstance(v, str) else (c, op, "number", float(v), str(v))
+    sets = spark.createDataFrame(
+        [(name, [struct(*f) for f in fs]) for name, fs in asked.items()],
+        "set_key string, filters array<struct<column: string, op: string, kind: string, num: double, str: string>>",
+    )
+    rows = [dict(zip(("pay", "team"), p)) for p in people]
+    meets = lambda r, c, op, v: r.get(c) is not None and isinstance(r[c], str) == isinstance(v, str) and OPS[op](r[c], v)
+    want = {name: sum(all(meets(r, *f) for f in fs) for r in rows) for name, fs in asked.items()}
+    got = cohorts.cohort_sizes(spark.createDataFrame(people, "pay double, team string"), sets).collect()
+    assert {r.set_key: r.n for r in got} == want
