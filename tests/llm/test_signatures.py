@@ -1,0 +1,31 @@
+"""Signatures by which similar sets of shingles find each other."""
+
+from collections import Counter
+
+import numpy as np
+import pytest
+
+from veil.llm.jaccard import signatures
+from veil.llm.shingles import shingle_set
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sets_that_are_just_similar_enough_share_a_signature(percent):
+    rng = np.random.default_rng(1)
+    for size in [*range(1, 60), 100, 333, 1000, 4000]:
+        for _ in range(10):
+            both = rng.integers(-(2**63), 2**63 - 1, size)
+            apart = size * (100 - percent) // percent
+            left = rng.integers(0, apart + 1)
+            more = rng.integers(-(2**63), 2**63 - 1, size + apart)[:apart]
+            a, b = np.unique([*both, *more[:left]]), np.unique([*both, *more[left:]])
+            if 100 * size >= percent * (size + apart):
+                assert len(np.intersect1d(signatures(a, percent), signatures(b, percent)))
+
+
+def test_a_passage_in_all_documents_brings_far_fewer_pairs_than_its_shingles():
+    passage = " ".join(f"common{i}" for i in range(60))
+    texts = [passage + " " + " ".join(f"own{d}x{i}" for i in range(140)) for d in range(300)]
+    pairs = lambda sets: sum(n * (n - 1) // 2 for n in Counter(key for s in sets for key in s.tolist()).values())
+    sets = [shingle_set(t, 5) for t in texts]
+    assert pairs([signatures(s, 80) for s in sets]) < pairs(sets) / 20

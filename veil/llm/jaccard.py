@@ -1,10 +1,9 @@
-"""Group documents by the Jaccard similarity of their word shingles, with adaptive multi-match prefixes.
+"""Group documents by the Jaccard similarity of their word shingles, with signatures of parts of a set.
 
-Shingles are put into one order for all documents, the rarest first. Two documents above
-the threshold share a shingle within a short prefix of each; if both prefixes are longer by
-``m - 1``, they share at least ``m``, so the ``m - 1`` most common ones need not be looked up.
-Each document takes the ``m`` at which its lookups and the expected verifications cost least,
-and a pair is verified when it shares that many.
+All shingles are dealt by their hash into more parts than two similar sets can have different
+shingles, so some parts of such sets are equal. A document looks for others by the signatures of
+its parts, and leaves out those with the fewest shingles as far as equal parts remain. A signature
+stands for several shingles at once: a passage or a phrase in many documents brings few pairs.
 
 Copies are folded into one row before the join. Then every document is compared with the
 most typical one of each of its lists, and those that stay apart from it with the next one,
@@ -15,51 +14,31 @@ still in different groups are joined after that.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from veil.llm.components import components
-from veil.llm.shingles import shingle_set
+from veil.llm.shingles import mixed, shingle_set
 from veil.session import ensure_checkpoint_dir
 
-#: How many shared shingles a document may ask for.
-LEVELS = (1, 3, 6)
-#: Cost of verifying a pair, in steps of a list scan.
-VERIFY_COST = 40
-#: A shingle is looked at as frequent when so many documents of one batch have it.
-FREQUENT_IN_BATCH = 6
-#: Frequent shingles are in at least this share of all documents, which bounds their number
-#: by the mean size of a document divided by the share.
-FREQUENT_SHARE = 0.0001
+#: Parts beyond those that can differ, as a share of these. The more, the more small parts can be left out.
+SPARE_PARTS = 0.5
 #: Documents are compared with typical ones again while this share of those compared finds a new link.
 JOINED_SHARE = 0.01
 #: Ids of documents to verify (8 bytes each) are broadcast up to this number; for more, texts are shuffled.
 BROADCAST_IDS = 2_000_000
-
-
-def frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles in many documents, sorted, and the place of each in order of frequency."""
-
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            sets = [shingle_set(t, width) for t in frame["text"]]
-            values, n = np.unique(np.concatenate([*sets, np.empty(0, np.int64)]), return_counts=True)
-            often = n >= FREQUENT_IN_BATCH
-            yield pd.DataFrame({"shingle": values[often], "n": n[often]})
-
-    counts = docs.select("text").mapInPandas(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    found = counts.where(F.col("n") >= docs.count() * FREQUENT_SHARE).orderBy("shingle").toPandas()
-    places = np.lexsort((found["shingle"], found["n"])).argsort()
-    return found["shingle"].to_numpy(np.int64), places.astype(np.int64)
-
+#: Documents described at a time, which bounds the memory of a task.
+ROWS_AT_ONCE = 500
 
 #: Columns with 256 bits that tell for each of as many hash classes whether a set has an odd number in it.
 PARITY = [f"parity_{i}" for i in range(4)]
+#: What bounds the overlap of two sets without looking at them.
+ABOUT = ["n", *PARITY]
 
 
 def parity(shingles: np.ndarray) -> np.ndarray:
@@ -67,99 +46,87 @@ def parity(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount(shingles & 255, minlength=256) % 2 == 1).view(np.int64)
 
 
-#: What bounds the overlap of two sets without looking at them.
-ABOUT = ["n", "alone", "complete", *PARITY]
+def differing(both: int, percent: int) -> int:
+    """The most shingles that are in only one of two similar sets with ``both`` shingles together."""
+    return (100 - percent) * both // (100 + percent)
 
 
-def needed(n, percent: int):
-    """The least overlap of a set of ``n`` with any set that is similar enough."""
-    return (n * percent + 99) // 100
+@lru_cache
+def size_classes(percent: int) -> np.ndarray:
+    """The least size of each class; similar sets are in the same class or in neighbouring ones."""
+    ratio = (100 / percent) ** 3
+    least = [1]
+    while least[-1] < 2**40:
+        least.append(max(least[-1] + 1, int(np.ceil(least[-1] * ratio))))
+    return np.array(least)
 
 
-def with_prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n`` shingles, a ``digest`` and the parity of the set, and its ``prefix`` with the rarest shingles first.
+@lru_cache(maxsize=256)
+def part_ends(parts: int) -> np.ndarray:
+    """Where each part but the last ends in the range of hashes."""
+    return np.array([i * 2**64 // parts - 2**63 for i in range(1, parts)], np.int64)
 
-    ``rare`` counts the shingles of the whole set that are not frequent; they come before all others.
-    """
-    frequent, places = frequent_shingles(docs, width)
 
-    def prefix(shingles: np.ndarray) -> tuple[np.ndarray, int]:
-        size = len(shingles) - needed(len(shingles), percent) + LEVELS[-1]
-        at = np.searchsorted(frequent, shingles)
-        often = frequent[np.minimum(at, len(frequent) - 1)] == shingles if len(frequent) else np.zeros(len(shingles), bool)
-        rare = shingles[~often]
-        ordered = rare if len(rare) >= size else np.concatenate([rare, shingles[often][np.argsort(places[at[often]])]])
-        return ordered[:size], len(rare)
+def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of parts of a sorted set; two similar sets have at least one in common.
+
+    The parts are those of the class of the larger set of a pair, so a set has signatures for its
+    own class and for the next one. Where ``d`` parts can differ, the ``d + 1`` largest are enough:
+    of all equal parts, the largest has too many smaller ones behind it to be left out on either side.
+    """
+    n, least, found = len(shingles), size_classes(percent), []
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles.view(np.uint64), np.uint64(1)))])
+    own = int(np.searchsorted(least, n, side="right")) - 1
+    for size_class in (own, own + 1):
+        largest = int(least[size_class + 1]) - 1
+        partner = min(n * 100 // percent, largest)
+        if partner < least[size_class]:
+            continue
+        most = differing(2 * largest, percent)
+        parts = most + 1 + int(most * SPARE_PARTS)
+        at = np.concatenate([[0], np.searchsorted(shingles, part_ends(parts)), [n]])
+        names = np.arange(parts, dtype=np.uint64) + np.uint64(size_class << 40)
+        hashes = mixed(sums[at[1:]] - sums[at[:-1]], names)
+        found.append(hashes[np.lexsort((hashes, -np.diff(at)))[: differing(n + partner, percent) + 1]])
+    return np.unique(np.concatenate(found)).view(np.int64)
+
+
+def with_signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``doc_id``, ``n`` shingles, a ``digest`` and the parity of the set, and the ``keys`` by which it finds similar ones."""
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in (f.iloc[i : i + ROWS_AT_ONCE] for f in frames for i in range(0, len(f), ROWS_AT_ONCE)):
             sets = [shingle_set(t, width) for t in frame["text"]]
-            prefixes = [prefix(s) for s in sets]
             yield pd.DataFrame(
                 {
-                    "doc_id": frame["doc_id"].astype("Int64"),
+                    "doc_id": frame["doc_id"].astype("Int64").array,
                     "n": [len(s) for s in sets],
                     "digest": [xxh3_128_digest(s.tobytes()) for s in sets],
-                    "rare": [rare for _, rare in prefixes],
-                    "prefix": [first for first, _ in prefixes],
+                    "keys": [signatures(s, percent) if len(s) else s for s in sets],
                 }
                 | dict(zip(PARITY, np.array([parity(s) for s in sets], np.int64).reshape(-1, 4).T))
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        describe, "doc_id long, n long, digest binary, rare long, prefix array<long>, " + ", ".join(f"{c} long" for c in PARITY)
+        describe, "doc_id long, n long, digest binary, keys array<long>, " + ", ".join(f"{c} long" for c in PARITY)
     )
 
 
-def shared_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """The shingles of each ``doc``'s prefix that other documents have in theirs, and the level ``m`` it asks for.
-
-    Two similar documents share a shingle of their shortest prefixes; documents that share none are left out.
-    ``alone`` counts the rare shingles of the shortest prefix that no other prefix has. They are missing in
-    every ``complete`` document, whose prefix holds all its rare shingles. Others may have them behind their prefix.
-    """
-    spread = sets.select("doc", "n", "rare", F.size("prefix").alias("size"), F.posexplode("prefix").alias("at", "key"))
-    shared = spread.join(spread.groupBy("key").agg(F.count("*").alias("held_by")).where("held_by > 1"), "key")
-    lists = shared.groupBy("doc", "n", "rare", "size").agg(F.array_sort(F.collect_list(F.struct("held_by", "key", "at"))).alias("keys"))
-    cost = lambda m: F.aggregate(looked_up(F.lit(m), percent), F.lit(0).cast("long"), lambda total, k: total + k["held_by"]) * (1 + VERIFY_COST / m)
-    choices = [F.when(overlap(percent) >= m, F.struct(cost(m).alias("cost"), F.lit(m).alias("m"))) for m in LEVELS]
-    first = F.filter("keys", lambda k: k["at"] <= F.col("n") - overlap(percent))
-    alone = F.least("rare", F.col("n") - overlap(percent) + 1) - F.size(F.filter(first, lambda k: k["at"] < F.col("rare")))
-    chosen = lists.where(F.size(first) > 0).withColumns({"m": F.least(*choices)["m"], "alone": alone, "complete": F.col("rare") <= F.col("size")})
-    return chosen.drop("rare", "size").join(sets.select("doc", *PARITY), "doc")
-
-
-def overlap(percent: int) -> Column:
-    return F.floor((F.col("n") * percent + 99) / 100)
-
-
-def within(m: Column, percent: int) -> Column:
-    """Shared shingles, the rarest first, in the prefix that is long enough for ``m`` matches."""
-    return F.filter("keys", lambda k: k["at"] < F.col("n") - overlap(percent) + m)
-
-
-def looked_up(m: Column, percent: int) -> Column:
-    keys = within(m, percent)
-    return F.slice(keys, F.lit(1), F.greatest(F.size(keys) - m + 1, F.lit(0)))
+def shared_keys(sets: DataFrame) -> DataFrame:
+    """Each ``key`` of a ``doc`` that other documents have too, with what is known about its set and how many it has ``in_common``."""
+    same_key = Window.partitionBy("key")
+    spread = sets.select(F.col("doc_id").alias("doc"), F.explode("keys").alias("key"))
+    held = spread.withColumns({"low": F.min("doc").over(same_key), "high": F.max("doc").over(same_key)})
+    shared = held.where("low < high").select("doc", "key").distinct().checkpoint()
+    about = sets.select(F.col("doc_id").alias("doc"), *ABOUT).distinct().join(shared.groupBy("doc").agg(F.count("*").alias("in_common")), "doc")
+    return shared.join(about, "doc").checkpoint()
 
 
 def _possible(percent: int) -> Column:
-    """Whether ``doc`` and ``b`` can be similar enough, by their sizes, what each is known to have alone, and their parities."""
+    """Whether two documents can be similar enough, by their sizes and parities."""
     both = F.col("n") + F.col("other_n")
-    missing = lambda alone, complete: F.when(F.col(complete), F.col(alone)).otherwise(0)
-    most = F.least(F.col("n") - missing("alone", "other_complete"), F.col("other_n") - missing("other_alone", "complete"))
     apart = reduce(Column.__add__, [F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in PARITY])
-    return (most * 100 >= (both - most) * percent) & (apart * (100 + percent) <= both * (100 - percent))
-
-
-def _enough(pairs: DataFrame, lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs of ``a`` and ``b`` that may be similar and share as many prefix shingles as ``a`` asks for."""
-    keys = lambda m: F.transform(within(m, percent), lambda k: k["key"])
-    own = lists.select(F.col("doc").alias("a"), "m", *ABOUT, keys(F.col("m")).alias("keys_a"))
-    other = lists.select(F.col("doc").alias("b"), *_other(ABOUT), *[keys(F.lit(m)).alias(f"keys_{m}") for m in LEVELS])
-    at_level = F.coalesce(*[F.when(F.col("m") == m, F.col(f"keys_{m}")) for m in LEVELS])
-    both = pairs.distinct().join(own, "a").join(other, "b").where(_possible(percent))
-    return both.where(F.size(F.array_intersect("keys_a", at_level)) >= F.col("m")).select("a", "b")
+    return (F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent) & (apart * (100 + percent) <= both * (100 - percent))
 
 
 def _other(columns: list[str]) -> list[Column]:
@@ -172,22 +139,24 @@ def _grouped(docs: DataFrame, links: list[DataFrame]) -> DataFrame:
     return docs.join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc"))
 
 
-def links_to_typical(lists: DataFrame, docs: DataFrame, width: int, percent: int) -> list[DataFrame]:
+def links_to_typical(lists: DataFrame, docs: DataFrame, width: int, percent: int) -> tuple[list[DataFrame], DataFrame]:
     """Links between documents and typical ones of their lists, at a cost linear in the length of the lists.
 
-    The typical document of a list is that with the fewest shingles of its own. Each round leaves out
-    the documents in its group, so that the next round compares the others with another one.
+    The typical document of a list is that which has most in common with others. Each round leaves
+    out the documents in its group, so that the next round compares the others with another one.
+    Also returns what is left of the lists, with the ``group`` of each document.
     """
-    links, least = [], lists.count() * JOINED_SHARE
-    left = lists.select("doc", "alone", F.explode(looked_up(F.col("m"), percent)["key"]).alias("key"))
+    links, least = [], lists.select("doc").distinct().count() * JOINED_SHARE
+    left = lists
     while True:
-        heads = left.groupBy("key").agg(F.min(F.struct("alone", "doc"))["doc"].alias("b"))
-        pairs = left.join(heads, "key").where("doc <> b").select(F.col("doc").alias("a"), "b")
-        links.append(verified(_enough(pairs, lists, percent), docs, width, percent).checkpoint())
+        heads = left.groupBy("key").agg(F.max(F.struct("in_common", "doc", *ABOUT)).alias("h"))
+        heads = heads.select("key", F.col("h.doc").alias("b"), *[F.col(f"h.{c}").alias(f"other_{c}") for c in ABOUT]).checkpoint()
+        pairs = left.join(heads, "key").where((F.col("doc") != F.col("b")) & _possible(percent)).select(F.col("doc").alias("a"), "b")
+        links.append(verified(pairs.distinct(), docs, width, percent).checkpoint())
+        known = _grouped(heads.select("key", F.col("b").alias("doc")), links).select("key", F.col("group").alias("head_group"))
+        left = _grouped(left, links).join(known, "key").where("group <> head_group").select(lists.columns).checkpoint()
         if links[-1].select("a").distinct().count() <= least:
-            return links
-        known = _grouped(heads.withColumnRenamed("b", "doc"), links).select("key", F.col("group").alias("head_group"))
-        left = _grouped(left, links).join(known, "key").where("group <> head_group").select("doc", "alone", "key").checkpoint()
+            return links, _grouped(lists, links)
 
 
 def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -213,6 +182,15 @@ def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     return both.mapInPandas(compare, "a long, b long")
 
 
+def links_between_groups(lists: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between documents that share a key and are in different groups so far."""
+    several = lists.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
+    left = lists.join(several, "key").select("key", "doc", "group", *ABOUT).checkpoint()
+    right = left.select("key", F.col("doc").alias("b"), *_other(["group", *ABOUT]))
+    apart = left.join(right, "key").where((F.col("doc") > F.col("b")) & (F.col("group") != F.col("other_group")) & _possible(percent))
+    return verified(apart.select(F.col("doc").alias("a"), "b").distinct(), docs, width, percent)
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The group of every row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -223,20 +201,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     Repeated rows are returned each; texts that share an id share its group.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    sets = with_prefixes(docs, width, percent).checkpoint()
+    sets = with_signatures(docs, width, percent).checkpoint()
     usable = sets.where("n > 0 and doc_id is not null")
-    first = usable.groupBy("digest").agg(F.min(F.struct("doc_id", "n", "rare", "prefix", *PARITY)).alias("s"))
-    lists = shared_prefixes(first.select(F.col("s.doc_id").alias("doc"), "s.n", "s.rare", "s.prefix", *[f"s.{c}" for c in PARITY]), percent).checkpoint()
-    links = links_to_typical(lists, docs, width, percent)
-
-    levels = F.array(*[F.struct(F.lit(m).alias("level"), looked_up(F.lit(m), percent).alias("keys")) for m in LEVELS])
-    entries = _grouped(lists, links).select("doc", "group", "m", *ABOUT, F.explode(levels).alias("e"))
-    entries = entries.select("doc", "group", "m", *ABOUT, "e.level", F.explode("e.keys.key").alias("key"))
-    several = entries.groupBy("level", "key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.col("level") == F.col("m")).alias("asked"))
-    left = entries.join(several.where("low < high and asked").select("level", "key"), ["level", "key"]).checkpoint()
-    right = left.select("level", "key", F.col("doc").alias("b"), *_other(["group", *ABOUT]))
-    apart = left.where("level = m").join(right, ["level", "key"]).where((F.col("doc") > F.col("b")) & (F.col("group") != F.col("other_group")) & _possible(percent))
-    links.append(verified(_enough(apart.select(F.col("doc").alias("a"), "b"), lists, percent), docs, width, percent))
+    copied = usable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    single = usable.join(copied.select("digest", "first"), "digest", "left").where("first is null or doc_id = first")
+    lists = shared_keys(single)
+    links, grouped = links_to_typical(lists, docs, width, percent)
+    links.append(links_between_groups(grouped, docs, width, percent))
 
     groups = components(reduce(DataFrame.union, links)).toDF("doc", "component")
     named = usable.groupBy("digest").agg(F.min("doc_id").alias("doc")).join(groups, "doc", "left").select("digest", F.coalesce("component", "doc").alias("component"))
