@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from tests.oracle import assert_same
-from veil.operators import cohorts
+from veil.operators import audit, cohorts
 from veil.plans import audits as A
 
 OPS = {"eq": operator.eq, "neq": operator.ne, "gt": operator.gt, "gte": operator.ge, "lt": operator.lt, "lte": operator.le}
@@ -107,10 +107,12 @@ def test_grid_audits(spark, request, fn, sql, tables):
     assert_same(fn(spark, folder), folder, sql)
 
 
-def test_cohort_sizes_add_up_over_parts(spark, monkeypatch):
+@pytest.mark.parametrize("few", [0, cohorts.SETS_TO_ROWS], ids=["in parts", "few sets"])
+def test_cohort_sizes_add_up_over_parts(spark, monkeypatch, few):
     """Rows and filter sets are dealt into several parts; NULL meets no filter, and a set without filters holds everyone."""
     monkeypatch.setattr(cohorts, "ROWS_AT_ONCE", 70)
     monkeypatch.setattr(cohorts, "SETS_AT_ONCE", 3)
+    monkeypatch.setattr(cohorts, "SETS_TO_ROWS", few)
     people = [(None if i % 7 == 0 else float(i), None if i % 5 == 0 else f"t{i % 3}") for i in range(300)]
     asked = {
         "all": [],
@@ -130,5 +132,23 @@ def test_cohort_sizes_add_up_over_parts(spark, monkeypatch):
     rows = [dict(zip(("pay", "team"), p)) for p in people]
     meets = lambda r, c, op, v: r.get(c) is not None and isinstance(r[c], str) == isinstance(v, str) and OPS[op](r[c], v)
     want = {name: sum(all(meets(r, *f) for f in fs) for r in rows) for name, fs in asked.items()}
-    got = cohorts.cohort_sizes(spark.createDataFrame(people, "pay double, team string"), sets).collect()
-    assert {r.set_key: r.n for r in got} == want
+    sizes = cohorts.cohort_sizes(spark.createDataFrame(people, "pay double, team string"), sets)
+    assert {r.set_key: r.n for r in sizes.collect()} == want
+    # Rows of the table are shuffled only where there are many sets.
+    assert ("FlatMapCoGroupsInPandas" in sizes._jdf.queryExecution().optimizedPlan().toString()) == (few == 0)
+
+
+def test_only_cohorts_that_have_a_pair_are_counted(spark, monkeypatch):
+    """Calls that are stored twice, that stand alone or that ask the same again; the calls are made up for the test."""
+    counted, sizes_of = [], cohorts.cohort_sizes
+    monkeypatch.setattr(cohorts, "cohort_sizes", lambda table, sets: counted.append(sets.select("set_key").distinct().count()) or sizes_of(table, sets))
+    ask = lambda *filters, **more: json.dumps({"agg": "count", "filters": [{"column": c, "op": o, "value": v} for c, o, v in filters], **more})
+    team, paid = ("team", "eq", "a"), ("pay", "gt", 2)
+    calls = [
+        (1, 1, 1, ask(team)), (1, 1, 1, ask(team)), (2, 1, 2, ask(team, paid)), (2, 1, 2, ask(team, paid)), (3, 1, 3, ask(paid, team)),
+        (4, 2, 1, ask(paid)), (5, 3, 1, ask(("pay", "lt", 5))), (6, 3, 2, ask(("pay", "lt", 4), group_by="team")), (7, None, 1, ask(team)), (8, None, 2, ask()), (9, 4, 1, "[]"), (10, 4, 2, "{"),
+    ]
+    ledger = spark.createDataFrame([(e, s, q, "released", "aggregate", a) for e, s, q, a in calls], "entry_id long, session_id long, seq long, verdict string, tool string, args string")
+    people = spark.createDataFrame([("a", float(i)) for i in range(9)] + [("a", None), (None, 3.0)], "team string, pay double")
+    assert [tuple(r) for r in audit.differencing(ledger, people).collect()] == [(1, 1, 2, 10, 6, 4)]
+    assert counted == [2, 1]

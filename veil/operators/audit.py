differencing_audit: shuffle calls and payroll rows less

Symptom: differencing_audit shuffled 75 MB for 90 MB of input.
Evidence: 21 MB were ledger entries of all tools, brought together to drop repeated ones before any was filtered out. Two times 19 MB were payroll rows, dealt out once for 13,143 filter sets and once more for the few pairs left over.
Fix: Repeated entries are dropped after the filters, only cohorts that have another to be compared with are counted (at most 4,525 filter sets here), and up to 1,000 filter sets go to the payroll rows instead of shuffling these.
Effect: at 1 GB of input CPU 651 -> 462 s, shuffle 2.01 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.25 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 390 -> 223 MB; at 6 GB of input CPU 11647 -> 3216 s, shuffle 49.73 -> 13.29 GB, spill 27.45 -> 0.00 GB, read 1.44 -> 1.50 GB, longest task 100 -> 22 s, peak JVM execution memory of a task 1292 -> 625 MB; with hot keys, at 1 GB of input CPU 711 -> 418 s, shuffle 1.74 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.24 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 390 -> 228 MB.

@@ -54,14 +54,15 @@ def overall_aggregate_calls(ledger: DataFrame, columns) -> DataFrame:
     """Released ungrouped aggregate calls whose filters name only columns of the table.
 
     Columns: entry_id, session_id, seq, agg, metric, filters. The arguments are
-    parsed once and the (small) result is cached: filters over parsed fields
-    would otherwise be pushed below the parse and re-parse every row.
+    parsed once and the (small) result is stored: filters over parsed fields
+    would otherwise be pushed below the parse and re-parse every row. Repeated
+    entries are dropped last, when few calls are left to shuffle.
     """
     from veil.functions import requests as R
     from veil.operators.cohorts import names_only
     from veil.operators.ledger import dedupe_entries
 
-    e = dedupe_entries(ledger).where((F.col("verdict") == "released") & (F.col("tool") == "aggregate"))
+    e = ledger.where((F.col("verdict") == "released") & (F.col("tool") == "aggregate"))
     v = R.parse_args(F.col("args"))
     parsed = e.select("entry_id", "session_id", "seq", v.alias("_v")).select(
         "entry_id",
@@ -73,7 +74,7 @@ def overall_aggregate_calls(ledger: DataFrame, columns) -> DataFrame:
         R.filters(F.col("_v")).alias("filters"),
     )
     parsed = kept(parsed)
-    return parsed.where(F.col("_overall") & names_only(F.col("filters"), columns)).drop("_overall")
+    return kept(dedupe_entries(parsed.where(F.col("_overall") & names_only(F.col("filters"), columns)).drop("_overall")))
 
 
 def differencing(ledger: DataFrame, table: DataFrame, k: int = K_ANON) -> DataFrame:
@@ -91,13 +92,16 @@ def differencing(ledger: DataFrame, table: DataFrame, k: int = K_ANON) -> DataFr
         F.col("entry_id").alias("entry_b"),
         set_key(F.col("prev_filters")).alias("key_a"),
         set_key(F.col("filters")).alias("key_b"),
-        F.concat("prev_filters", "filters").alias("filters"),
+        "prev_filters",
+        "filters",
     )
-    sizes = kept(cohort_sizes(table, calls.select(set_key(F.col("filters")).alias("set_key"), "filters")))
+    pairs = kept(pairs.where("key_a <> key_b"))
+    compared = pairs.select("key_a", "prev_filters").union(pairs.select("key_b", "filters")).toDF("set_key", "filters")
+    sizes = kept(cohort_sizes(table, compared))
     sa = sizes.select(F.col("set_key").alias("key_a"), F.col("n").alias("n_a"))
     sb = sizes.select(F.col("set_key").alias("key_b"), F.col("n").alias("n_b"))
     # Cohorts that differ by fewer than k rows have sizes that do; only those need to be laid over each other.
-    near = pairs.where("key_a <> key_b").join(sa, "key_a").join(sb, "key_b").where((F.abs(F.col("n_a") - F.col("n_b")) < k) & (F.col("n_a") + F.col("n_b") > 0))
+    near = pairs.withColumn("filters", F.concat("prev_filters", "filters")).drop("prev_filters").join(sa, "key_a").join(sb, "key_b").where((F.abs(F.col("n_a") - F.col("n_b")) < k) & (F.col("n_a") + F.col("n_b") > 0))
     near = kept(near.withColumn("set_key", set_key(F.col("filters"))))
     both = near.join(cohort_sizes(table, near.select("set_key", "filters")), "set_key")
     n_diff = (F.col("n_a") + F.col("n_b") - 2 * F.col("n")).cast("bigint")
